@@ -32,6 +32,7 @@ from starloom.operators.keyed import first_per_key, last_per_key, surrogate_key
 from starloom.session import use_utc, work_dir
 from starloom.sinks.files import write_parquet
 from starloom.sources.tables import read_parquet, read_table
+from starloom.sources.text_files import read_json_by_paths, read_json_tree
 
 NEXT_SONG = "NextSong"
 FILE_ORDER = ["file_path", "line_no"]
@@ -168,6 +169,14 @@ def time_rows(log: DataFrame, style: str) -> DataFrame:
                        ("hour", "day", "week", "month", "year")], weekday.alias("weekday"))
 
 
+def time_rows_from_fact(fact: DataFrame) -> DataFrame:
+    """The hourly load's time rows: one per play start (not distinct), weekday 0-6 as text."""
+    parts = calendar_parts("start_time")
+    return fact.select("start_time", *[parts[p].alias(p) for p in ("hour", "day", "week")],
+                       parts["month"].cast("string").alias("month"), parts["year"].alias("year"),
+                       weekday_number("start_time").alias("weekday"))
+
+
 # ---------------------------------------------------------------- facts
 
 def lake_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -260,6 +269,26 @@ def _truncate_text(df: DataFrame, schema) -> DataFrame:
                        for f in schema.fields])
 
 
+# Staging columns in order, each with the JSON path that fills it.
+LOG_JSON_PATHS = [(name, f"$.{name}") for name in LOG_COLUMNS]
+
+
+def stage_log_by_paths(json_lines: DataFrame) -> DataFrame:
+    """Stage JSON log lines (a ``value`` text column) through the ordered JSON paths."""
+    return read_json_by_paths(json_lines, LOG_JSON_PATHS, schemas.LOG_FIELDS)
+
+
+def stage_song_tree(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, int]:
+    """Load every song JSON file under ``root`` into a typed staging table by field name.
+
+    Returns the staged table and the number of files read.
+    """
+    songs = read_json_tree(spark, root, schemas.SONG_FIELDS)
+    files_read = len(songs.inputFiles())
+    write_parquet(songs.drop("_file"), target)
+    return read_parquet(spark, target, schemas.SONG_FIELDS), files_read
+
+
 # ---------------------------------------------------------------- stored star
 
 def store_lake_star(log: DataFrame, catalog: DataFrame, out: str) -> dict[str, str]:
