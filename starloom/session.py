@@ -37,6 +37,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    if master.startswith("local"):
+        # On a single machine, skip the checksum sidecar file written next to
+        # every output file by Hadoop's local file system.
+        builder = (builder.config("spark.hadoop.fs.file.impl",
+                                  "org.apache.hadoop.fs.RawLocalFileSystem")
+                   .config("spark.hadoop.fs.file.impl.disable.cache", "true"))
     for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -11,15 +11,18 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
                   mode: str = "overwrite") -> None:
     """Write a Parquet folder, optionally in ``key=value`` directories.
 
-    A partitioned write first rebalances on the partition columns, so each
-    directory is written by about one task (few files), while adaptive
-    execution still splits a directory that holds a large share of the rows.
-    ``overwrite`` replaces the folder, so a rerun leaves the same table;
-    ``append`` adds files, as an append-only sink does.
+    A partitioned write is first hash-partitioned on the partition columns
+    into ``spark.sql.shuffle.partitions`` tasks: each directory then gets one
+    file, and the writing is spread over as many tasks as a shuffle stage has
+    (an adaptive rebalance would merge small inputs into a single writer,
+    which then creates every directory alone).  ``overwrite`` replaces the
+    folder, so a rerun leaves the same table; ``append`` adds files, as an
+    append-only sink does.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.repartition(tasks, *partition_by)
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
