@@ -33,3 +33,44 @@ CASES = [
 def test_matches_sql(spark, small_dir, odd_dir, query, sql, which):
     tables = small_dir if which == "small" else odd_dir
     assert_matches_sql(query(spark, tables), sql, tables)
+
+
+def test_warehouse_fact_keeps_every_match_with_distinct_ids(spark, small_dir):
+    from conftest import duck, norm_rows
+    fact = music.warehouse_star_load(spark, small_dir)
+    rows = fact.collect()
+    ids = [r.songplay_id for r in rows]
+    assert len(set(ids)) == len(ids) and min(ids) >= 0
+    want = duck(small_dir).execute("""
+        SELECT make_timestamp((e.ts // 1000) * 1000000), e.userId, e.level, s.song_id,
+               s.artist_id, e.sessionId, e.location, e.userAgent
+        FROM listen_events e JOIN song_records s
+          ON upper(trim(e.artist)) = upper(trim(s.artist_name))
+         AND upper(trim(e.song)) = upper(trim(s.title)) AND e.length = s.duration""").fetchall()
+    assert norm_rows([tuple(r)[1:] for r in rows]) == norm_rows(want)
+
+
+def test_daily_listeners_within_five_percent(spark, small_dir):
+    from conftest import duck
+    got = {r.day: r.approx_listeners for r in
+           music.daily_listeners_approx(spark, small_dir).collect()}
+    exact = dict(duck(small_dir).execute("""
+        SELECT CAST(make_timestamp(ts * 1000) AS DATE), count(DISTINCT userId)
+        FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL
+        GROUP BY 1""").fetchall())
+    assert set(got) == set(exact)
+    assert all(abs(got[d] - n) <= 0.05 * n for d, n in exact.items())
+
+
+def test_star_gate_fails_on_odd_tables(spark, odd_dir):
+    from starloom.operators.quality import QualityCheckFailed
+    from starloom.streaming import jobs
+    with pytest.raises(QualityCheckFailed) as err:
+        jobs.star_quality_gate(spark, odd_dir)
+    assert len(err.value.report) == 4
+
+
+def test_lake_load_twice_leaves_same_tables(spark, small_dir):
+    first = sorted(tuple(r) for r in music.lake_star_load(spark, small_dir).collect())
+    second = sorted(tuple(r) for r in music.lake_star_load(spark, small_dir).collect())
+    assert first == second
