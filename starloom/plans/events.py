@@ -102,8 +102,14 @@ def event_csv_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_session_tables(spark: SparkSession, lines: DataFrame, out: str, tag: str,
                          buckets: int = 8) -> dict[str, str]:
-    """Store the three query tables; returns their catalog names."""
-    typed = typed_kept_rows(lines)
+    """Store the three query tables; returns their catalog names.
+
+    The lines are parsed once into a staged Parquet table (which also cuts
+    the lineage), and the three tables are built from that.
+    """
+    staged = f"{out}/kept_rows"
+    typed_kept_rows(lines).write.mode("overwrite").parquet(staged)
+    typed = spark.read.parquet(staged)
     names = {"session_items": f"session_items_{tag}", "user_sessions": f"user_sessions_{tag}",
              "song_listeners": f"song_listeners_{tag}"}
     build_query_table(typed.select("session_id", "item_in_session", "artist", "song", "length",

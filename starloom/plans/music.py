@@ -32,7 +32,8 @@ from starloom.operators.keyed import first_per_key, last_per_key, surrogate_key
 from starloom.session import use_utc, work_dir
 from starloom.sinks.files import write_parquet
 from starloom.sources.tables import read_parquet, read_table
-from starloom.sources.text_files import read_json_by_paths, read_json_tree
+from starloom.sources.text_files import (read_json_by_paths, read_json_lines_numbered,
+                                         read_json_tree)
 
 NEXT_SONG = "NextSong"
 FILE_ORDER = ["file_path", "line_no"]
@@ -377,6 +378,78 @@ def time_with_milliseconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return time_rows(plays(_inputs(spark, tables_dir)[0]), "millis")
 
 
+def store_rowstore_star(log: DataFrame, catalog: DataFrame, out: str) -> dict[str, str]:
+    """Write the row-store tables under ``out``: dimensions first, then the fact."""
+    paths = {t: f"{out}/{t}" for t in ("songs", "artists", "users", "time", "songplays")}
+    write_parquet(songs_first_seen_rows(catalog), paths["songs"])
+    write_parquet(artists_first_seen_rows(catalog), paths["artists"])
+    write_parquet(users_upserted_rows(log), paths["users"])
+    write_parquet(time_rows(plays(log), "millis"), paths["time"])
+    write_parquet(rowstore_songplays(log, catalog), paths["songplays"])
+    return paths
+
+
+def store_warehouse_star(spark: SparkSession, log: DataFrame, catalog: DataFrame,
+                         out: str) -> dict[str, str]:
+    """Stage log and songs (text cut to 256 bytes), then fill the star from staging."""
+    paths = {t: f"{out}/{t}" for t in ("staging_events", "staging_songs", "users", "songs",
+                                       "artists", "time", "songplays")}
+    write_parquet(staged_log(log), paths["staging_events"])
+    write_parquet(staged_songs(catalog), paths["staging_songs"])
+    events = read_parquet(spark, paths["staging_events"], schemas.LOG_FIELDS)
+    songs = read_parquet(spark, paths["staging_songs"], schemas.SONG_FIELDS)
+    write_parquet(users_distinct_rows(events.where(F.col("userId").isNotNull())), paths["users"])
+    write_parquet(songs_distinct_rows(songs), paths["songs"])
+    write_parquet(artists_distinct_rows(songs), paths["artists"])
+    write_parquet(time_rows(events, "numbered"), paths["time"])
+    write_parquet(warehouse_songplays(events, songs), paths["songplays"])
+    return paths
+
+
+def store_hourly_star(log: DataFrame, catalog: DataFrame, out: str) -> dict[str, str]:
+    """Write the hourly load's tables for one run over ``log``."""
+    paths = {t: f"{out}/{t}" for t in ("songplays", "users", "songs", "artists", "time")}
+    fact = hourly_songplays(log, catalog)
+    write_parquet(fact, paths["songplays"])
+    write_parquet(users_distinct_rows(plays(log)), paths["users"])
+    write_parquet(songs_distinct_rows(catalog), paths["songs"])
+    write_parquet(artists_distinct_rows(catalog), paths["artists"])
+    write_parquet(time_rows_from_fact(fact), paths["time"])
+    return paths
+
+
+def read_song_files(spark: SparkSession, song_root: str) -> DataFrame:
+    """Song JSON files at any depth, as catalog rows with file path and line number."""
+    return read_json_lines_numbered(spark, song_root, schemas.SONG_FIELDS)
+
+
+def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
+    """Log JSON-lines files at any depth, as log rows with file path and line number."""
+    return read_json_lines_numbered(spark, log_root, schemas.LOG_FIELDS)
+
+
+STAR_VARIANTS = ("lake", "rowstore", "warehouse", "hourly")
+
+
+def run_music_star(spark: SparkSession, song_root: str, log_root: str, out: str,
+                   variant: str = "lake") -> dict[str, str]:
+    """Song and log JSON files to the five stored star tables of one loading style.
+
+    Returns the stored tables' paths.  A rerun replaces them.
+    """
+    use_utc(spark)
+    catalog, log = read_song_files(spark, song_root), read_log_files(spark, log_root)
+    if variant == "lake":
+        return store_lake_star(log, catalog, out)
+    if variant == "rowstore":
+        return store_rowstore_star(log, catalog, out)
+    if variant == "warehouse":
+        return store_warehouse_star(spark, log, catalog, out)
+    if variant == "hourly":
+        return store_hourly_star(log, catalog, out)
+    raise ValueError(f"unknown variant {variant!r}; expected one of {STAR_VARIANTS}")
+
+
 def rowstore_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed star by insert-ignore and upsert rules; returns the play fact with serial ids.
 
@@ -384,29 +457,16 @@ def rowstore_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     upserted, play times with milliseconds), then the fact.
     """
     log, catalog = _inputs(spark, tables_dir)
-    out = work_dir(spark, "rowstore_star", tables_dir)
-    write_parquet(songs_first_seen_rows(catalog), f"{out}/songs")
-    write_parquet(artists_first_seen_rows(catalog), f"{out}/artists")
-    write_parquet(users_upserted_rows(log), f"{out}/users")
-    write_parquet(time_rows(plays(log), "millis"), f"{out}/time")
-    write_parquet(rowstore_songplays(log, catalog), f"{out}/songplays")
-    return spark.read.parquet(f"{out}/songplays")
+    paths = store_rowstore_star(log, catalog, work_dir(spark, "rowstore_star", tables_dir))
+    return spark.read.parquet(paths["songplays"])
 
 
 def warehouse_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk staging then insert-select loads; returns the play fact with identity keys."""
     log, catalog = _inputs(spark, tables_dir)
-    out = work_dir(spark, "warehouse_star", tables_dir)
-    write_parquet(staged_log(log), f"{out}/staging_events")
-    write_parquet(staged_songs(catalog), f"{out}/staging_songs")
-    events = read_parquet(spark, f"{out}/staging_events", schemas.LOG_FIELDS)
-    songs = read_parquet(spark, f"{out}/staging_songs", schemas.SONG_FIELDS)
-    write_parquet(users_distinct_rows(events.where(F.col("userId").isNotNull())), f"{out}/users")
-    write_parquet(songs_distinct_rows(songs), f"{out}/songs")
-    write_parquet(artists_distinct_rows(songs), f"{out}/artists")
-    write_parquet(time_rows(events, "numbered"), f"{out}/time")
-    write_parquet(warehouse_songplays(events, songs), f"{out}/songplays")
-    return spark.read.parquet(f"{out}/songplays")
+    paths = store_warehouse_star(spark, log, catalog,
+                                 work_dir(spark, "warehouse_star", tables_dir))
+    return spark.read.parquet(paths["songplays"])
 
 
 def staged_text_truncation(spark: SparkSession, tables_dir: str) -> DataFrame:

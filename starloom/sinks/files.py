@@ -75,3 +75,39 @@ def publish_external(spark: SparkSession, table: str, name: str, location: str)
     """Copy a managed table to an external Parquet table stored at ``location``."""
     (spark.table(table).write.mode("overwrite").format("parquet")
      .option("path", location).saveAsTable(name))
+
+
+def create_table_as(df: DataFrame, table: str) -> None:
+    """Create (or replace) a managed table from a query."""
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
+def _aligned(df: DataFrame, table: str, columns) -> DataFrame:
+    """The frame's ``columns`` placed by name in the table's column order; others NULL."""
+    from pyspark.sql import functions as F
+    target = df.sparkSession.table(table).schema
+    chosen = set(columns)
+    return df.select(*[(F.col(f.name) if f.name in chosen else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in target.fields])
+
+
+def load_fact(df: DataFrame, table: str, columns, truncate: bool = True) -> None:
+    """Load a fact table: empty it first when ``truncate``, else append.
+
+    Only ``columns`` are taken from the frame, by name; the table's other
+    columns are NULL.
+    """
+    _aligned(df, table, columns).write.insertInto(table, overwrite=truncate)
+
+
+def load_dimension(df: DataFrame, table: str, columns, append: bool = False) -> None:
+    """Load a dimension table: append, or empty it and insert."""
+    _aligned(df, table, columns).write.insertInto(table, overwrite=not append)
+
+
+def run_sql_steps(spark: SparkSession, views: dict[str, DataFrame], statements) -> None:
+    """Name frames as temporary views, then run an ordered list of SQL statements."""
+    for name, frame in views.items():
+        frame.createOrReplaceTempView(name)
+    for statement in statements:
+        spark.sql(statement)

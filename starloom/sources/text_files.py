@@ -65,3 +65,87 @@ def read_json_tree(spark: SparkSession, root: str, schema: StructType,
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files that each hold one JSON array of records (saved API responses)."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
+
+
+def read_json_glob(spark: SparkSession, pattern: str, schema: StructType | None = None
+                   ) -> DataFrame:
+    """Read JSON lines under a multi-level wildcard such as ``song_data/*/*/*/*.json``.
+
+    Without a schema Spark infers one from the files (an extra pass over the
+    data); jobs always pass one.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(pattern)
+
+
+def read_json_prefixes(spark: SparkSession, prefixes: Sequence[str], schema: StructType
+                       ) -> DataFrame:
+    """Load several folders (for example one per leading letter) in a single read."""
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.json").json(list(prefixes)))
+
+
+def period_folder(template: str, run_date: str) -> str:
+    """Render a folder template for a run date: ``{year}``, ``{month}`` and ``{day}``.
+
+    ``log_data/{year}/{month}`` with ``2018-12-15`` gives ``log_data/2018/12``.
+    """
+    year, month, day = run_date[:4], run_date[5:7], run_date[8:10]
+    return template.format(year=year, month=month, day=day)
+
+
+def read_json_period(spark: SparkSession, root: str, template: str, run_date: str,
+                     schema: StructType) -> DataFrame:
+    """Load only the files under the run date's folder, as each scheduled run does."""
+    folder = f"{root.rstrip('/')}/{period_folder(template, run_date)}"
+    return read_json_tree(spark, folder, schema)
+
+
+def read_json_lines_numbered(spark: SparkSession, root: str, schema: StructType,
+                             glob: str = "*.json") -> DataFrame:
+    """Read JSON-lines files keeping each record's file and 1-based line number.
+
+    Spark's JSON reader does not keep line order, so each file is read whole
+    (one row per file, held by one task), split into lines and numbered with
+    ``posexplode``.  Blank lines are skipped but still counted.
+    """
+    # ``wholetext`` must be the keyword: ``text()`` resets the option otherwise.
+    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .text(root, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
+    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("pos", "text"))
+    lines = lines.where(F.trim(F.col("text")) != "")
+    parsed = F.from_json(F.col("text"), schema).alias("_r")
+    return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), "file_path", parsed) \
+        .select("_r.*", "file_path", "line_no")
+
+
+def read_csv_folder(spark: SparkSession, folder: str, schema: StructType,
+                    glob: str = "*.csv") -> DataFrame:
+    """Read all CSV files of a folder, skipping each file's header line.
+
+    Fields are comma-separated and double-quoted, with a doubled quote for a
+    quote inside a field; values are not trimmed and empty fields are NULL.
+    """
+    return (spark.read.schema(schema).option("header", "true").option("quote", '"')
+            .option("escape", '"').option("pathGlobFilter", glob)
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(folder))
+
+
+def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType | None = None,
+                   header: bool = True) -> DataFrame:
+    """Read semicolon-, tab- or comma-separated files with a declared (or inferred) schema."""
+    reader = spark.read.option("sep", sep).option("header", str(header).lower())
+    if schema is None:
+        reader = reader.option("inferSchema", "true")
+    else:
+        reader = reader.schema(schema)
+    return reader.csv(path)
+
+
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV records without a header, naming the fields by position."""
+    return read_delimited(spark, path, ",", schema, header=False)
