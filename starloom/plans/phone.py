@@ -114,8 +114,11 @@ def possible_telemarketers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbers that call out but never receive a call and never send or receive a text."""
     calls, texts = _calls(spark, tables_dir), _texts(spark, tables_dir)
     callers = calls.select(F.col("caller").alias("number")).distinct()
+    # Deduplicated before the join, so a number that receives a large share of
+    # calls or texts is one row per task after partial aggregation.
     others = (calls.select(F.col("callee").alias("number"))
-              .union(texts.select(F.explode(F.array("sender", "receiver")).alias("number"))))
+              .union(texts.select(F.explode(F.array("sender", "receiver")).alias("number")))
+              .distinct())
     return callers.join(others, "number", "left_anti").orderBy("number")
 
 

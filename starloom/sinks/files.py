@@ -32,10 +32,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write CSV with a header and every field quoted, inner quotes doubled, values untrimmed.
 
-    ``single_file`` merges the output into one part file, which one task
-    writes; use it for extracts meant for a single consumer.
+    ``single_file`` produces one part file for a single consumer: the rows
+    are computed in parallel and only the final write runs as one task that
+    streams them to the file.  Without it each task writes its own part.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     (out.write.mode("overwrite")
      .option("header", True).option("quoteAll", True).option("quote", '"')
      .option("escape", '"').option("emptyValue", "")

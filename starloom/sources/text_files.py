@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,23 +103,43 @@ def read_json_period(spark: SparkSession, root: str, template: str, run_date: st
     return read_json_tree(spark, folder, schema)
 
 
+def read_lines_numbered(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Text lines of every file under ``root`` with the file path and 1-based line number.
+
+    Files are read splittably, line by line.  Within one input split Spark
+    keeps the lines in file order and ``monotonically_increasing_id`` counts
+    them consecutively, so a line's number is its split's offset (the lines
+    of all earlier splits of the file, from a small per-split count) plus its
+    position inside the split.  No file is ever held whole by one task and no
+    window runs over the lines.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+             .text(root)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_seq"), "value"))
+    splits = lines.groupBy("file_path", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                      F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = lines.join(offsets, ["file_path", "_block"])
+    line_no = F.col("_offset") + F.col("_seq") - F.col("_first") + 1
+    return numbered.select("file_path", line_no.cast("int").alias("line_no"), "value")
+
+
 def read_json_lines_numbered(spark: SparkSession, root: str, schema: StructType,
                              glob: str = "*.json") -> DataFrame:
     """Read JSON-lines files keeping each record's file and 1-based line number.
 
-    Spark's JSON reader does not keep line order, so each file is read whole
-    (one row per file, held by one task), split into lines and numbered with
-    ``posexplode``.  Blank lines are skipped but still counted.
+    Spark's JSON reader does not keep line order, so lines are numbered by
+    :func:`read_lines_numbered` and parsed with ``from_json``.  Blank lines
+    are skipped but still counted.
     """
-    # ``wholetext`` must be the keyword: ``text()`` resets the option otherwise.
-    files = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-             .text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_path"), "value"))
-    lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("pos", "text"))
-    lines = lines.where(F.trim(F.col("text")) != "")
-    parsed = F.from_json(F.col("text"), schema).alias("_r")
-    return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), "file_path", parsed) \
-        .select("_r.*", "file_path", "line_no")
+    lines = read_lines_numbered(spark, root, glob).where(F.trim(F.col("value")) != "")
+    parsed = F.from_json(F.col("value"), schema).alias("_r")
+    return lines.select("file_path", "line_no", parsed).select("_r.*", "file_path", "line_no")
 
 
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType,

@@ -81,30 +81,33 @@ def refresh_star(spark: SparkSession, source: str, catalog: DataFrame, out: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Refresh the listening star as log files land; returns the whole play fact.
 
-    Per batch: plays are matched to the catalog (exact text, whole-second
-    durations) with an MD5 play key; users, times and plays are stored as the
-    batch's partition; songs and artists are replaced from the catalog; then
-    the dimensions' key columns are checked and the run fails on a NULL key.
+    Once per run, songs and artists are replaced from the catalog.  Per
+    batch, plays are matched to the catalog (exact text, whole-second
+    durations) with an MD5 play key, and users, times and plays are stored as
+    the batch's partition.  The dimensions' key columns are then checked and
+    the run fails on a NULL key.
     """
+    songs_path, artists_path = f"{out}/songs", f"{out}/artists"
+    music.songs_distinct_rows(catalog).write.mode("overwrite").parquet(songs_path)
+    music.artists_distinct_rows(catalog).write.mode("overwrite").parquet(artists_path)
+    songs, artists = spark.read.parquet(songs_path), spark.read.parquet(artists_path)
+    catalog_checks = check_not_null([("songs", songs, "song_id"),
+                                     ("artists", artists, "artist_id")])
+    raise_on_failures(catalog_checks)
     stream = file_stream(spark, source, schemas.RAW_TABLES["listen_events"],
                          pattern=pattern, max_files_per_trigger=max_files_per_trigger)
-    songs = music.songs_distinct_rows(catalog)
-    artists = music.artists_distinct_rows(catalog)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         fact = music.hourly_songplays(batch, catalog)
-        users = music.users_distinct_rows(music.plays(batch))
-        time = music.time_rows_from_fact(fact)
         write_batch_partition(fact, f"{out}/songplays", batch_id)
-        write_batch_partition(users, f"{out}/users", batch_id)
-        write_batch_partition(time, f"{out}/time", batch_id)
-        songs.write.mode("overwrite").parquet(f"{out}/songs")
-        artists.write.mode("overwrite").parquet(f"{out}/artists")
+        write_batch_partition(music.users_distinct_rows(music.plays(batch)), f"{out}/users",
+                              batch_id)
+        write_batch_partition(music.time_rows_from_fact(fact), f"{out}/time", batch_id)
         stored = spark.read.parquet
-        raise_on_failures(hourly_dimension_checks(
-            stored(f"{out}/users").where(F.col(BATCH_COLUMN) == batch_id),
-            stored(f"{out}/songs"), stored(f"{out}/artists"),
-            stored(f"{out}/time").where(F.col(BATCH_COLUMN) == batch_id)))
+        batch_rows = F.col(BATCH_COLUMN) == batch_id
+        raise_on_failures(check_not_null([
+            ("users", stored(f"{out}/users").where(batch_rows), "user_id"),
+            ("time", stored(f"{out}/time").where(batch_rows), "start_time")]))
 
     run_batches(stream, load, f"{out}/_checkpoints/hourly_star")
     return spark.read.parquet(f"{out}/songplays").drop(BATCH_COLUMN)
