@@ -8,6 +8,7 @@ it runs inside the scan's code-generated stage with no Python.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,14 +37,26 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[str], line_col: str = "li
                                                       for f in fields])
 
 
+_TOP_LEVEL_PATH = re.compile(r"\$\.([A-Za-z_][A-Za-z0-9_]*)")
+
+
 def read_json_by_paths(lines: DataFrame, mapping: Sequence[tuple[str, str]],
                        schema: StructType, value_col: str = "value") -> DataFrame:
     """Stage JSON text lines through an ordered list of ``(column, JSON path)``.
 
     Paths are case-sensitive.  A path that finds nothing, or a value that does
-    not convert to the column's type, gives NULL.
+    not convert to the column's type, gives NULL.  When every path names a
+    top-level field, each line is parsed once (``json_tuple``); otherwise each
+    path is evaluated on its own (``get_json_object``).
     """
     types = {f.name: f.dataType for f in schema.fields}
+    fields = [_TOP_LEVEL_PATH.fullmatch(path) for _, path in mapping]
+    if all(fields):
+        names = [f"_j{i}" for i in range(len(mapping))]
+        raw = lines.select(F.json_tuple(F.col(value_col), *[m.group(1) for m in fields])
+                           .alias(*names))
+        return raw.select(*[F.col(n).try_cast(types[name]).alias(name)
+                            for n, (name, _) in zip(names, mapping)])
     cols = [F.get_json_object(F.col(value_col), path).try_cast(types[name]).alias(name)
             for name, path in mapping]
     return lines.select(*cols)

@@ -135,3 +135,16 @@ def test_sql_steps_and_sql_function(spark):
                          "SELECT sas_date(d) AS day FROM days"])
     got = sorted(str(r.day) for r in spark.table("dated").collect())
     assert got == ["1959-12-31", "2016-04-01"]
+
+
+def test_json_paths_top_level_and_nested(spark):
+    # Made-up log lines: one complete, one with a missing key and a bad number.
+    lines = spark.createDataFrame([('{"a": "x", "n": 3, "o": {"k": 1.5}}',),
+                                   ('{"n": "oops"}',)], "value string")
+    schema = schemas.struct("a string, n int, k double")
+    flat = text_files.read_json_by_paths(lines, [("a", "$.a"), ("n", "$.n")],
+                                         schemas.struct("a string, n int"))
+    assert [tuple(r) for r in flat.collect()] == [("x", 3), (None, None)]
+    nested = text_files.read_json_by_paths(lines, [("a", "$.a"), ("n", "$.n"),
+                                                   ("k", "$.o.k")], schema)
+    assert [tuple(r) for r in nested.collect()] == [("x", 3, 1.5), (None, None, None)]
