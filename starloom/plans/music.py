@@ -29,7 +29,7 @@ from starloom.functions.text import hash_key, normalize_text, truncate_utf8
 from starloom.functions.time import (calendar_parts, epoch_ms_to_timestamp, weekday_name,
                                      weekday_number)
 from starloom.operators.keyed import first_per_key, last_per_key, surrogate_key
-from starloom.session import use_utc, work_dir
+from starloom.session import session_conf, use_utc, work_dir
 from starloom.sinks.files import write_parquet
 from starloom.sources.tables import read_parquet, read_table
 from starloom.sources.text_files import (read_json_by_paths, read_json_lines_numbered,
@@ -279,14 +279,19 @@ def stage_log_by_paths(json_lines: DataFrame) -> DataFrame:
     return read_json_by_paths(json_lines, LOG_JSON_PATHS, schemas.LOG_FIELDS)
 
 
-def stage_song_tree(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, int]:
+def stage_song_tree(spark: SparkSession, root: str, target: str,
+                    small_file_cost: int = 64 * 1024) -> tuple[DataFrame, int]:
     """Load every song JSON file under ``root`` into a typed staging table by field name.
 
-    Returns the staged table and the number of files read.
+    Returns the staged table and the number of files read.  Song files hold
+    one or two records each, so the load charges a small per-file open cost
+    while planning its read: tasks then take thousands of files each instead
+    of a few dozen.
     """
     songs = read_json_tree(spark, root, schemas.SONG_FIELDS)
     files_read = len(songs.inputFiles())
-    write_parquet(songs.drop("_file"), target)
+    with session_conf(spark, {"spark.sql.files.openCostInBytes": str(small_file_cost)}):
+        write_parquet(songs.drop("_file"), target)
     return read_parquet(spark, target, schemas.SONG_FIELDS), files_read
 
 
