@@ -6,27 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.session import session_conf
+
+# Smallest partition adaptive execution may coalesce to during partitioned
+# writes; the advisory size still bounds large partitions.
+WRITE_COALESCE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB"}
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
                   mode: str = "overwrite") -> None:
     """Write a Parquet folder, optionally in ``key=value`` directories.
 
-    A partitioned write is first hash-partitioned on the partition columns
-    into ``spark.sql.shuffle.partitions`` tasks: each directory then gets one
-    file, and the writing is spread over as many tasks as a shuffle stage has
-    (an adaptive rebalance would merge small inputs into a single writer,
-    which then creates every directory alone).  ``overwrite`` replaces the
-    folder, so a rerun leaves the same table; ``append`` adds files, as an
-    append-only sink does.
+    A partitioned write first rebalances the rows on the partition columns:
+    rows of one directory meet in one writer task, and adaptive execution
+    splits a directory larger than the advisory partition size (one month of
+    plays on a large log) over several tasks instead of one.  While writing,
+    the smallest coalesced partition is lowered so that a small table is
+    still spread over several writer tasks rather than one task creating
+    every directory alone.  ``overwrite`` replaces the folder, so a rerun
+    leaves the same table; ``append`` adds files, as an append-only sink does.
     """
-    writer_df = df
-    if partition_by:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = df.repartition(tasks, *partition_by)
-    writer = writer_df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        df.write.mode(mode).parquet(path)
+        return
+    with session_conf(df.sparkSession, WRITE_COALESCE_SETTINGS):
+        (df.hint("rebalance", *partition_by).write.mode(mode)
+         .partitionBy(*partition_by).parquet(path))
 
 
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
