@@ -316,6 +316,11 @@ def _inputs(spark: SparkSession, tables_dir: str):
                                                                       "song_records")
 
 
+def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, tables_dir, "listen_events")
+
+
 def lake_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Song records and activity log to a five-table Parquet star; returns the stored play fact."""
     log, catalog = _inputs(spark, tables_dir)
@@ -551,6 +556,54 @@ def daily_listeners_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .alias("approx_listeners")))
 
 
+def session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size every listening session: events, plays, distinct songs, play span and seconds heard.
+
+    A session is a (sessionId, userId) pair of the activity log; logged-out
+    events keep a NULL user.  Repeated copies of one log line are whole equal
+    rows, so a distinct over the projected columns (file and line included)
+    counts each line once.  All measures are partial
+    aggregates, reduced in every task before the shuffle on the session key,
+    so a session holding much of the log does not load one task.
+    """
+    log = (_log(spark, tables_dir)
+           .select("file_path", "line_no", "sessionId", "userId", "page", "ts", "artist", "song",
+                   "length")
+           .distinct())
+    is_play = F.col("page") == F.lit(NEXT_SONG)
+    played_at = F.when(is_play, epoch_ms_to_timestamp("ts"))
+    return (log.groupBy(F.col("sessionId").alias("session_id"),
+                        F.col("userId").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count(F.when(is_play, F.lit(1))).alias("plays"),
+                 F.count_distinct(F.when(is_play, F.col("artist")), F.col("song"))
+                 .alias("distinct_songs"),
+                 F.min(played_at).alias("first_play"),
+                 F.max(played_at).alias("last_play"),
+                 F.sum(F.when(is_play, F.col("length"))).alias("listened_seconds")))
+
+
+def paid_conversion_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose first logged event is on the free level and who later appear as paid.
+
+    Each such user counts once, in the ISO week (week-numbering year and
+    week) of their first paid event.  The first event is the least
+    (ts, file, line) of the user, taken with one struct minimum per user.
+    """
+    log = _log(spark, tables_dir).where(F.col("userId").isNotNull())
+    per_user = (log.groupBy("userId")
+                .agg(F.min(F.struct("ts", "file_path", "line_no", "level")).alias("first"),
+                     F.min(F.when(F.col("level") == F.lit("paid"), F.col("ts")))
+                     .alias("paid_ts")))
+    converted = per_user.where((F.col("first.level") == F.lit("free"))
+                               & F.col("paid_ts").isNotNull())
+    paid_at = epoch_ms_to_timestamp("paid_ts")
+    return (converted.groupBy(F.extract(F.lit("YEAROFWEEK"), paid_at).cast("int")
+                              .alias("week_year"),
+                              F.weekofyear(paid_at).cast("int").alias("week"))
+            .agg(F.count(F.lit(1)).alias("converted_users")))
+
+
 def play_hash_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the MD5 play key of the hourly load is unique and never NULL."""
     played = plays(_inputs(spark, tables_dir)[0])
@@ -739,6 +792,31 @@ SELECT dayname(make_timestamp(ts * 1000)) AS weekday,
 FROM listen_events WHERE page = 'NextSong' GROUP BY 1, 2
 """
 
+SESSION_LENGTHS_SQL = """
+WITH e AS (SELECT DISTINCT ON (file_path, line_no) * FROM listen_events)
+SELECT sessionId AS session_id, userId AS user_id, count(*) AS events,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT (artist, song)) FILTER (WHERE page = 'NextSong' AND artist IS NOT NULL
+                                              AND song IS NOT NULL) AS distinct_songs,
+       min(make_timestamp(ts * 1000)) FILTER (WHERE page = 'NextSong') AS first_play,
+       max(make_timestamp(ts * 1000)) FILTER (WHERE page = 'NextSong') AS last_play,
+       sum(length) FILTER (WHERE page = 'NextSong') AS listened_seconds
+FROM e GROUP BY sessionId, userId
+"""
+
+PAID_CONVERSION_BY_WEEK_SQL = """
+WITH e AS (SELECT * FROM listen_events WHERE userId IS NOT NULL),
+f AS (SELECT userId, level FROM (
+        SELECT userId, level,
+               row_number() OVER (PARTITION BY userId ORDER BY ts, file_path, line_no) AS rn
+        FROM e) WHERE rn = 1),
+p AS (SELECT userId, min(ts) AS paid_ts FROM e WHERE level = 'paid' GROUP BY userId)
+SELECT CAST(isoyear(make_timestamp(paid_ts * 1000)) AS INT) AS week_year,
+       CAST(weekofyear(make_timestamp(paid_ts * 1000)) AS INT) AS week,
+       count(*) AS converted_users
+FROM f JOIN p USING (userId) WHERE f.level = 'free' GROUP BY 1, 2
+"""
+
 PLAY_HASH_KEY_CHECK_SQL = f"""
 WITH k AS (SELECT md5(CAST(sessionId AS VARCHAR) || strftime({_SECOND}, '%Y-%m-%d %H:%M:%S'))
                   AS k

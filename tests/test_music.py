@@ -25,6 +25,8 @@ CASES = [
     (music.top_songs_by_plays, music.TOP_SONGS_BY_PLAYS_SQL),
     (music.plays_by_weekday_hour, music.PLAYS_BY_WEEKDAY_HOUR_SQL),
     (music.play_hash_key_check, music.PLAY_HASH_KEY_CHECK_SQL),
+    (music.session_lengths, music.SESSION_LENGTHS_SQL),
+    (music.paid_conversion_by_week, music.PAID_CONVERSION_BY_WEEK_SQL),
 ]
 
 
