@@ -101,12 +101,16 @@ def event_csv_consolidate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_session_tables(spark: SparkSession, lines: DataFrame, out: str, tag: str,
-                         buckets: int = 8) -> dict[str, str]:
+                         buckets: int | None = None) -> dict[str, str]:
     """Store the three query tables; returns their catalog names.
 
     The lines are parsed once into a staged Parquet table (which also cuts
-    the lineage), and the three tables are built from that.
+    the lineage), and the three tables are built from that.  ``buckets``
+    defaults to the session's shuffle partition count, which is sized to the
+    data, so a key lookup reads one bucket of that size.
     """
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = f"{out}/kept_rows"
     typed_kept_rows(lines).write.mode("overwrite").parquet(staged)
     typed = spark.read.parquet(staged)
