@@ -562,9 +562,10 @@ def session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     A session is a (sessionId, userId) pair of the activity log; logged-out
     events keep a NULL user.  Repeated copies of one log line are whole equal
     rows, so a distinct over the projected columns (file and line included)
-    counts each line once.  All measures are partial
-    aggregates, reduced in every task before the shuffle on the session key,
-    so a session holding much of the log does not load one task.
+    counts each line once.  Counts, sums and bounds are reduced in every task
+    before the shuffle on the session key, and the distinct songs are first
+    grouped by (session, user, artist, song), so a session holding much of
+    the log is spread over its songs instead of loading one task.
     """
     log = (_log(spark, tables_dir)
            .select("file_path", "line_no", "sessionId", "userId", "page", "ts", "artist", "song",
