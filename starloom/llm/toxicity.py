@@ -90,7 +90,7 @@ def fit_toxicity(labelled: DataFrame, terms: tuple[tuple[str, ...], ...] = IDENT
     features, swapped = ([None if x.values is None else x.values.to_numpy() for x in found[c]] for c in ("features", "swapped"))
     rows = Rows(features)
     of = np.flatnonzero([s is not None for s in swapped])
-    return fit(rows, np.ones(len(features)), found["label"].to_numpy(), penalty=2.0,
+    return fit(rows, np.ones(len(features)), found["label"].to_numpy(), penalty=1.0,
                swapped=(Rows([swapped[i] for i in of]), of, swap_penalty) if len(of) else None)
 
 
