@@ -151,13 +151,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         "doc_id", "part", F.lit(None).cast("array<int>").alias("starts")).distinct()
     rows = placed.where("doc_id = first_id").select(
         "doc_id", "part", F.lit(0).alias("start"), F.explode("keys").alias("key"), F.lit(0).alias("check"))
+
+    def shared(rows: DataFrame) -> DataFrame:
+        """Keys found in two documents, with the first. They are stored so that the join can split a frequent one."""
+        found = rows.groupBy("key", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        return stored(found.where("low < high").drop("high"), "shared")
+
     for before, length in zip(lengths, lengths[1:], strict=False):
-        shared = rows.groupBy("key", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        candidates = (rows.join(shared.where("low < high").select("key", "check"), ["key", "check"])
+        candidates = (rows.join(shared(rows), ["key", "check"])
                       .groupBy("doc_id", "part").agg(F.collect_set("key").alias("keys")))
         rows = stored(_next_level(docs.join(candidates, ["doc_id", "part"]), before, length, window), "windows")
-    first = rows.groupBy("key", "check").agg(F.min("doc_id").alias("low"))
-    later = (rows.join(first, ["key", "check"]).where("doc_id > low")
+    later = (rows.join(shared(rows), ["key", "check"]).where("doc_id > low")
              .groupBy("doc_id", "part").agg(F.collect_set("start").alias("starts")))
     return later.union(copies)
 
