@@ -30,7 +30,7 @@ def text_to(c, dtype: DataType, strict: bool = True) -> Column:
     if isinstance(dtype, StringType):
         return text
     if isinstance(dtype, (LongType, IntegerType)):
-        as_decimal = text.try_cast("decimal(38,6)")
+        as_decimal = text.try_cast("decimal(38,18)")
         whole = F.when(as_decimal == F.floor(as_decimal), as_decimal)
         value = whole.try_cast(dtype)
     elif isinstance(dtype, DoubleType):

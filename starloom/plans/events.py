@@ -60,7 +60,7 @@ def typed_kept_rows(lines: DataFrame) -> DataFrame:
         text_to("sessionId", LongType()).alias("session_id"),
         text_to("itemInSession", IntegerType()).alias("item_in_session"),
         text_to("userId", LongType()).alias("user_id"),
-        F.col("artist"), F.col("song"),
+        F.col("artist"), F.coalesce("song", F.lit("")).alias("song"),
         text_to("length", DoubleType()).alias("length"),
         F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
 
@@ -148,7 +148,7 @@ def session_item_lookup(spark: SparkSession, tables_dir: str, session_id: int |
     smallest item.  The default is found by a one-row aggregate and applied
     by an equi-join, so nothing passes through the driver.
     """
-    typed = typed_kept_rows(_lines(spark, tables_dir))
+    typed = typed_kept_rows(_lines(spark, tables_dir)).dropna(subset=["session_id", "item_in_session"])
     if session_id is None:
         first = typed.agg(F.min(F.struct("session_id", "item_in_session")).alias("k"))
         target = first.select(F.col("k.session_id").alias("session_id"),

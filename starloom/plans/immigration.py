@@ -356,14 +356,17 @@ def immigration_star_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookup_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed state, port and country lookups (also stored, with the demographics table)."""
+    """Parsed state, port and country lookups, each stored as its own table beside the demographics."""
     use_utc(spark)
     out = work_dir(spark, "lookup_tables", tables_dir)
     lines = _lines(spark, tables_dir)
     _cities(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/demographics")
-    rows = lookup_rows(lines)
-    rows.write.mode("overwrite").partitionBy("lookup").parquet(f"{out}/lookups")
-    return spark.read.parquet(f"{out}/lookups").select("lookup", "code", "label")
+    rows, tables = lookup_rows(lines), []
+    for lookup in ("state", "port", "country"):
+        (rows.where(F.col("lookup") == lookup).select("code", "label")
+         .write.mode("overwrite").parquet(f"{out}/{lookup}"))
+        tables.append(spark.read.parquet(f"{out}/{lookup}").select(F.lit(lookup).alias("lookup"), "code", "label"))
+    return tables[0].union(tables[1]).union(tables[2])
 
 
 def visitor_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.schemas import struct
 from starloom.session import work_dir
-from starloom.sinks.files import replace_table
+from starloom.sinks.files import replace_table, report_loaded
 from starloom.sources.tables import read_table
 from starloom.sources.text_files import read_json_arrays
 
@@ -85,10 +85,14 @@ def price_movers_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_snapshot_from_files(spark: SparkSession, coins_path: str, prices_path: str,
                                tag: str) -> DataFrame:
-    """Load saved snapshot files into the two replaced tables; returns the price table."""
+    """Load saved snapshot files into the two replaced tables; returns the price table.
+
+    The number of rows loaded into each is stored beside them as ``rows_loaded``.
+    """
     out = work_dir(spark, "market", tag)
-    prices, _ = load_snapshot(spark, coins_path, prices_path,
+    prices, loaded = load_snapshot(spark, coins_path, prices_path,
                               "market_" + out.rsplit("-", 1)[-1], f"{out}/managed")
+    report_loaded(spark, f"{out}/rows_loaded", loaded)
     return prices
 
 

@@ -10,7 +10,7 @@ return different rows:
 * warehouse - every staged log row joined on normalised text, duplicates kept,
               identity keys, whole-second timestamps.
 * hourly    - plays left-joined on exact text and whole-second durations, with
-              an MD5 play key (see :mod:`starloom.streaming.hourly`).
+              an MD5 play key (see :mod:`starloom.streaming.jobs`).
 
 Joins between plays and songs are equi-joins on the song key.  The catalog
 grows with the data, so no side is broadcast by hint: adaptive execution picks
@@ -30,9 +30,9 @@ from starloom.functions.time import (calendar_parts, epoch_ms_to_timestamp, week
                                      weekday_number)
 from starloom.operators.keyed import first_per_key, last_per_key, surrogate_key
 from starloom.session import session_conf, use_utc, work_dir
-from starloom.sinks.files import write_parquet
+from starloom.sinks.files import report_loaded, write_parquet
 from starloom.sources.tables import read_parquet, read_table
-from starloom.sources.text_files import (read_json_by_paths, read_json_lines_numbered,
+from starloom.sources.text_files import (read_json_by_paths, read_json_lines_numbered, read_json_period,
                                          read_json_tree)
 
 NEXT_SONG = "NextSong"
@@ -283,15 +283,17 @@ def stage_song_tree(spark: SparkSession, root: str, target: str,
                     small_file_cost: int = 64 * 1024) -> tuple[DataFrame, int]:
     """Load every song JSON file under ``root`` into a typed staging table by field name.
 
-    Returns the staged table and the number of files read.  Song files hold
+    Returns the staged table and the number of files read, which is also stored
+    beside it as ``<target>_files``.  Song files hold
     one or two records each, so the load charges a small per-file open cost
     while planning its read: tasks then take thousands of files each instead
     of a few dozen.
     """
     songs = read_json_tree(spark, root, schemas.SONG_FIELDS)
-    files_read = len(songs.inputFiles())
     with session_conf(spark, {"spark.sql.files.openCostInBytes": str(small_file_cost)}):
-        write_parquet(songs.drop("_file"), target)
+        write_parquet(songs, target)
+    files_read = spark.read.parquet(target).agg(F.count_distinct("_file")).first()[0]
+    report_loaded(spark, f"{target}_files", {"song files": files_read})
     return read_parquet(spark, target, schemas.SONG_FIELDS), files_read
 
 
@@ -494,6 +496,20 @@ def monthly_event_staging(spark: SparkSession, tables_dir: str,
     return log.where(F.col("file_path").startswith(prefix)).select(*LOG_COLUMNS)
 
 
+def stage_month_from_files(spark: SparkSession, root: str, run_date: str = "2018-12-15") -> DataFrame:
+    """The log lines of the JSON files in the run date's ``log_data/YYYY/MM`` folder under ``root``.
+
+    Only that folder is listed and read.
+    """
+    return read_json_period(spark, root, "log_data/{year}/{month}", run_date, schemas.LOG_FIELDS).drop("_file")
+
+
+def lake_star_from_files(spark: SparkSession, song_root: str, log_root: str, out: str) -> DataFrame:
+    """The lake star built straight from song and log JSON files; returns the stored play fact."""
+    paths = run_music_star(spark, song_root, log_root, out, "lake")
+    return read_parquet(spark, paths["songplays"], schemas.SONGPLAYS_LAKE)
+
+
 def play_match_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays matched and rows joined under each song-matching rule.
 

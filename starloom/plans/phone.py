@@ -15,6 +15,7 @@ from starloom.functions.casting import text_to
 from starloom.functions.text import phone_prefix
 from starloom.functions.time import day_first_time_of_day
 from starloom.schemas import IntegerType, LongType
+from starloom.session import use_utc
 from starloom.sources.tables import read_table
 
 
@@ -70,6 +71,7 @@ def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_text_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parties and time of day of the first text and of the last call, with its length."""
+    use_utc(spark)
     return first_text_last_call_row(_texts(spark, tables_dir), _calls(spark, tables_dir))
 
 

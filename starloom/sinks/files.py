@@ -62,6 +62,12 @@ def replace_table(df: DataFrame, table: str, path: str | None = None) -> int:
     return df.sparkSession.table(table).count()
 
 
+def report_loaded(spark: SparkSession, path: str, loaded: dict[str, int]) -> None:
+    """Store how much a job loaded, one row ``(name, loaded)`` for each table or kind of input."""
+    spark.createDataFrame(list(loaded.items()), "name string, loaded bigint") \
+        .coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def reset_tables(spark: SparkSession, database: str, specs: dict[str, str],
                  location: str | None = None) -> None:
     """Drop and recreate a set of empty typed Parquet tables (``name -> DDL column list``)."""

@@ -11,6 +11,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(tables_dir: str, name: str) -> str:
+    """A pattern for the table alone, be it one file or a folder of part files.
+
+    File streams take patterns and folders, but no single file.
+    """
+    return f"{table_path(tables_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema.
 

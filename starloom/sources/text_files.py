@@ -76,7 +76,10 @@ def read_json_tree(spark: SparkSession, root: str, schema: StructType,
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that each hold one JSON array of records (saved API responses)."""
+    """Read files that each hold one JSON array of records (saved API responses).
+
+    A file may hold no more than its one array; Spark reads nothing behind it.
+    """
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 

@@ -10,11 +10,14 @@ from starloom.operators.quality import check_not_null, raise_on_failures
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.plans import events, music
 from starloom.session import use_utc, work_dir
-from starloom.sources.tables import read_parquet, read_table
-from starloom.streaming.incremental import (BATCH_COLUMN, file_stream, latest_rows,
+from starloom.sources.tables import read_parquet, read_table, table_glob
+from starloom.streaming.incremental import (BATCH_COLUMN, file_stream, input_version, latest_rows,
                                             run_batches, stage_incrementally,
                                             write_batch_partition)
 
+#: Files that one batch of a scheduled run takes at most.
+FILES_PER_BATCH = 1000
+
 SESSION_KEY = ["session_id", "item_in_session"]
 
 
@@ -84,30 +87,28 @@ def refresh_star(spark: SparkSession, source: str, catalog: DataFrame, out: str,
     Once per run, songs and artists are replaced from the catalog.  Per
     batch, plays are matched to the catalog (exact text, whole-second
     durations) with an MD5 play key, and users, times and plays are stored as
-    the batch's partition.  The dimensions' key columns are then checked and
-    the run fails on a NULL key.
+    the batch's partition.  The dimensions' key columns are checked first: a
+    NULL key fails the run and leaves the stored tables as they were.
     """
-    songs_path, artists_path = f"{out}/songs", f"{out}/artists"
-    music.songs_distinct_rows(catalog).write.mode("overwrite").parquet(songs_path)
-    music.artists_distinct_rows(catalog).write.mode("overwrite").parquet(artists_path)
-    songs, artists = spark.read.parquet(songs_path), spark.read.parquet(artists_path)
-    catalog_checks = check_not_null([("songs", songs, "song_id"),
-                                     ("artists", artists, "artist_id")])
-    raise_on_failures(catalog_checks)
+    raise_on_failures(check_not_null([("songs", catalog, "song_id"),
+                                      ("artists", catalog, "artist_id")]))
+    music.songs_distinct_rows(catalog).write.mode("overwrite").parquet(f"{out}/songs")
+    music.artists_distinct_rows(catalog).write.mode("overwrite").parquet(f"{out}/artists")
     stream = file_stream(spark, source, schemas.RAW_TABLES["listen_events"],
                          pattern=pattern, max_files_per_trigger=max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        fact = music.hourly_songplays(batch, catalog)
-        write_batch_partition(fact, f"{out}/songplays", batch_id)
-        write_batch_partition(music.users_distinct_rows(music.plays(batch)), f"{out}/users",
-                              batch_id)
-        write_batch_partition(music.time_rows_from_fact(fact), f"{out}/time", batch_id)
-        stored = spark.read.parquet
-        batch_rows = F.col(BATCH_COLUMN) == batch_id
+        played = music.plays(batch)
+        users = music.users_distinct_rows(played)
         raise_on_failures(check_not_null([
-            ("users", stored(f"{out}/users").where(batch_rows), "user_id"),
-            ("time", stored(f"{out}/time").where(batch_rows), "start_time")]))
+            ("users", users, "user_id"),
+            ("time", played.select(epoch_ms_to_timestamp("ts", False).alias("start_time")),
+             "start_time")]))
+        write_batch_partition(music.hourly_songplays(batch, catalog), f"{out}/songplays", batch_id)
+        write_batch_partition(users, f"{out}/users", batch_id)
+        # The times come from the stored plays, so that plays meet the catalog once.
+        fact = spark.read.parquet(f"{out}/songplays").where(F.col(BATCH_COLUMN) == batch_id)
+        write_batch_partition(music.time_rows_from_fact(fact), f"{out}/time", batch_id)
 
     run_batches(stream, load, f"{out}/_checkpoints/hourly_star")
     return spark.read.parquet(f"{out}/songplays").drop(BATCH_COLUMN)
@@ -118,23 +119,26 @@ def refresh_star(spark: SparkSession, source: str, catalog: DataFrame, out: str,
 def hourly_event_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed log lines appended to the typed staging table, each line once across reruns."""
     use_utc(spark)
-    out = work_dir(spark, "hourly_staging", tables_dir)
-    return stage_log(spark, tables_dir, out, pattern="listen_events.parquet")
+    source = table_glob(tables_dir, "listen_events")
+    out = input_version(spark, source, work_dir(spark, "hourly_staging", tables_dir))
+    return stage_log(spark, source, out, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def session_tables_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The (session, item) query table maintained incrementally from landed event files."""
     use_utc(spark)
-    out = work_dir(spark, "session_stream", tables_dir)
-    return maintain_session_items(spark, tables_dir, out, pattern="event_csv_lines.parquet")
+    source = table_glob(tables_dir, "event_csv_lines")
+    out = input_version(spark, source, work_dir(spark, "session_stream", tables_dir))
+    return maintain_session_items(spark, source, out, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def hourly_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The listening star refreshed as log files land; returns the final play fact."""
     use_utc(spark)
-    out = work_dir(spark, "hourly_star", tables_dir)
+    source = table_glob(tables_dir, "listen_events")
+    out = input_version(spark, source, work_dir(spark, "hourly_star", tables_dir))
     catalog = read_table(spark, tables_dir, "song_records")
-    return refresh_star(spark, tables_dir, catalog, out, pattern="listen_events.parquet")
+    return refresh_star(spark, source, catalog, out, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def star_quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

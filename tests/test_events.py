@@ -2,11 +2,13 @@
 
 import csv
 import os
+import tempfile
 
 import pytest
 from conftest import duck
 
 from starloom.plans import events
+from starloom.sources.tables import read_table
 
 HEADER = events.EVENT_HEADER
 
@@ -106,3 +108,23 @@ def test_song_listeners(spark, tables):
     want = last_per([r for r in rows if r[2]["song"] == song], lambda f: int(f["userId"]))
     got = sorted(tuple(r) for r in events.song_listeners(spark, tables).collect())
     assert got == sorted((u, f["firstName"], f["lastName"]) for u, f in want.items())
+
+
+def test_query_tables_have_one_file_for_each_bucket(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="buckets-")
+    names = events.store_session_tables(spark, read_table(spark, small_dir, "event_csv_lines").repartition(6),
+                                        out, "bucket_test", buckets=5)
+    for table in names:
+        assert len([f for f in os.listdir(f"{out}/{table}") if f.endswith(".parquet")]) <= 5
+    assert spark.table(names["session_items"]).count() == events.session_tables_load(spark, small_dir).count()
+
+
+def test_rows_without_session_or_song(spark):
+    """Lines made up for the test."""
+    row = "Band,,,{item},,1.5,free,,,,,{session},{song},,,7"
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "header"), ("a.csv", 2, row.format(item=0, session="", song="X")),
+         ("a.csv", 3, row.format(item=1, session=9, song=""))], "file_name string, line_no int, line string")
+    root = tempfile.mkdtemp(prefix="blank-")
+    lines.write.parquet(f"{root}/event_csv_lines.parquet")
+    assert [tuple(r) for r in events.session_item_lookup(spark, root).collect()] == [("Band", "", 1.5)]

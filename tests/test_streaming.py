@@ -93,3 +93,48 @@ def test_hourly_gate_fails_on_null_user(spark, odd_dir):
         assert "users_user_id_null" in str(err)
     else:
         raise AssertionError("the gate let a NULL user id through")
+
+
+def table_of_parts(df, root, name, parts=3):
+    df.repartition(parts).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+
+
+def test_streams_read_tables_of_several_files(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="parts-")
+    for name in ("listen_events", "event_csv_lines", "song_records"):
+        table_of_parts(read_table(spark, small_dir, name), root, name)
+    for job in (jobs.hourly_event_staging, jobs.hourly_star_refresh, jobs.session_tables_stream):
+        whole, parts = job(spark, small_dir), job(spark, root)
+        assert norm_rows([tuple(r) for r in parts.collect()]) == norm_rows([tuple(r) for r in whole.collect()])
+
+
+def test_replaced_table_leaves_no_old_rows(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="replaced-")
+    log = read_table(spark, small_dir, "listen_events")
+    table_of_parts(log, root, "listen_events")
+    assert jobs.hourly_event_staging(spark, root).count() == log.count()
+    assert jobs.hourly_event_staging(spark, root).count() == log.count()
+    log.limit(100).write.mode("append").parquet(f"{root}/listen_events.parquet")
+    assert jobs.hourly_event_staging(spark, root).count() == log.count() + 100
+    table_of_parts(log.where("page = 'NextSong'"), root, "listen_events")
+    assert jobs.hourly_event_staging(spark, root).count() == log.where("page = 'NextSong'").count()
+
+
+def test_failed_gate_leaves_stored_tables_unchanged(spark, small_dir):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="gate-")
+    log, catalog = (read_table(spark, small_dir, t) for t in ("listen_events", "song_records"))
+    land(spark, log, landing, "part-0.parquet")
+    jobs.refresh_star(spark, landing, catalog, out, pattern="*.parquet")
+    tables = ("songs", "artists", "users", "time", "songplays")
+    before = {t: spark.read.parquet(f"{out}/{t}").count() for t in tables}
+    land(spark, log.where("page = 'NextSong'").limit(5).selectExpr(
+        *("CAST(NULL AS bigint) AS userId" if c == "userId" else c for c in log.columns)), landing, "part-1.parquet")
+    for songs in (catalog, catalog.selectExpr(*("CAST(NULL AS string) AS song_id" if c == "song_id" else c
+                                                for c in catalog.columns))):
+        try:
+            jobs.refresh_star(spark, landing, songs, out, pattern="*.parquet")
+        except Exception as err:
+            assert "_id_null" in str(err)
+        else:
+            raise AssertionError("the gate let a NULL key through")
+        assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == before
