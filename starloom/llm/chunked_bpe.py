@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import read_in_small_batches
 from starloom.llm.tokens import Encoder, default_tokenizer, shared_encoder, small_batches
 
 #: Bytes of a chunk on average; a power of two.
@@ -122,7 +123,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, decode: bool
                 columns["text"] = pa.array([encoder.encoder.decode(x) for x in ids], pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return read_in_small_batches(docs).select("doc_id", "text").mapInArrow(
         encode, f"doc_id {kind}, ids array<int>" + ", text string" * decode)
 
 

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import read_in_small_batches
 from starloom.llm.tokens import default_tokenizer, shared_encoder, small_batches
 
 CONTEXT_SIZES = (1024, 512, 256, 128)
@@ -152,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None,
         packer.pack(last=True)
         yield from written()
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return read_in_small_batches(docs).select("doc_id", "text").mapInArrow(
         pack, f"doc_id {kind}, start long, ids binary, doc_tokens long, sequence_id long, offset long, "
               "context_size int, step_id long")
 

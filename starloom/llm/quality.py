@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.linear import LinearModel, Rows, feature, fit, sigmoid
 from starloom.llm.sampling import about
+from starloom.llm.storage import read_in_small_batches
 
 #: Documents that the scorer is trained on, at most about so many.
 TRAINING_ROWS = 10_000
@@ -80,7 +81,7 @@ def agree(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.nda
     return good
 
 
-@lru_cache(maxsize=200_000)
+@lru_cache(maxsize=50_000)
 def _shape(word: str) -> int:
     """A feature for how a word is written, whatever its letters: ``Word,`` is ``a,`` and ``WORD!!!`` is ``A!!``."""
     shape = _LETTERS.sub(lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", _DIGITS.sub("0", word[:64]))
@@ -135,13 +136,13 @@ def score_quality(docs: DataFrame) -> DataFrame:
     Null and empty texts get the score of an average document. Repeated rows
     stay, and columns other than ``doc_id`` and ``text`` are not read.
     """
-    return (docs.select("doc_id", quality(F.col("text"), fit_quality(docs)).alias("score"))
+    return (read_in_small_batches(docs).select("doc_id", quality(F.col("text"), fit_quality(docs)).alias("score"))
             .withColumn("keep", F.col("score") >= LEAST_SCORE))
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is not clearly bad."""
-    return docs.where(quality(F.col("text"), fit_quality(docs)) >= LEAST_SCORE)
+    return read_in_small_batches(docs).where(quality(F.col("text"), fit_quality(docs)) >= LEAST_SCORE)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

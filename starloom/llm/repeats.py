@@ -22,13 +22,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import stored
+from starloom.llm.storage import read_in_small_batches, stored
 from starloom.llm.tokens import small_batches
 
 WINDOW_WORDS = 50
 #: Shorter sequences repeat by chance too often to be worth a level.
 SHORTEST_LEVEL = 16
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 _BASE = 0x9E3779B97F4A7C15
 _WHITESPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -192,7 +192,7 @@ def _without_repeats(docs: DataFrame, window: int) -> DataFrame:
         return pd.DataFrame([_cut(*row, window) for row in zip(texts, starts, repeated, strict=True)],
                             columns=["text", "n_words", "n_removed"])
 
-    whole = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("part"))
+    whole = read_in_small_batches(docs).select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("part"))
     marks = stored(repeated_windows(docs.select("doc_id", "text", F.xxhash64("text").alias("part")), window), "repeats")
     return (whole.join(marks.withColumn("repeated", F.lit(True)), ["doc_id", "part"], "left")
             .select("doc", cut("doc.text", "starts", F.coalesce("repeated", F.lit(False))).alias("cut")))

@@ -8,15 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import checkpoint_root, session_conf
 
-# Small Arrow batches bound what a Python worker holds of long texts, and the
-# shuffle files of a finished write are of no further use.
-_WRITE_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+# The shuffle files of a finished write are of no further use.
+_WRITE_SETTINGS = _BATCH_SETTINGS | {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
+def read_in_small_batches(df: DataFrame) -> DataFrame:
+    """Make Spark hand texts to Python in small batches from now on, so that a worker never holds many long ones.
+
+    The setting holds for the whole session, because ``df`` may be run at any time.
+    """
+    for key, value in _BATCH_SETTINGS.items():
+        df.sparkSession.conf.set(key, value)
+    return df
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path nobody has used yet, below the shared folder."""
     return f"{checkpoint_root(spark)}/starloom/llm/{name}-{uuid.uuid4().hex}"

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.linear import LinearModel, Rows, feature, fit, sigmoid
 from starloom.llm.sampling import about
+from starloom.llm.storage import read_in_small_batches
 
 #: Labelled documents used for training, at most about so many.
 TRAINING_ROWS = 10_000
@@ -27,7 +28,7 @@ TRAINING_ROWS = 10_000
 TOXIC_SCORE = 0.7
 #: How strongly a change of score between groups is penalised.
 SWAP_PENALTY = 5.0
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 #: Words for groups of people; those of one line can stand for each other.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
@@ -45,7 +46,7 @@ _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=20_000)
 def _word_features(word: str) -> tuple[int, ...]:
     """A word and its beginnings, so that endings don't matter."""
     return (feature(f"={word}"), *(feature(word[:n]) for n in range(3, 7) if len(word) >= n))
@@ -135,14 +136,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     so does every text if there are no labels. Repeated rows stay, and columns
     other than ``doc_id`` and ``text`` are not read.
     """
-    model = fit_toxicity(training_documents(docs, labels))
+    model = fit_toxicity(training_documents(read_in_small_batches(docs), labels))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a classifier trained on their labels doesn't find toxic."""
-    return docs.where(toxicity(F.col("text"), fit_toxicity(training_documents(docs, labels))) < TOXIC_SCORE)
+    return read_in_small_batches(docs).where(toxicity(F.col("text"), fit_toxicity(training_documents(docs, labels))) < TOXIC_SCORE)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
