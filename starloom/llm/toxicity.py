@@ -28,7 +28,7 @@ TRAINING_ROWS = 10_000
 TOXIC_SCORE = 0.7
 #: How strongly a change of score between groups is penalised.
 SWAP_PENALTY = 5.0
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
 #: Words for groups of people; those of one line can stand for each other.
 IDENTITY_TERMS = (
     ("women", "men"), ("woman", "man"), ("girls", "boys"),
