@@ -35,9 +35,9 @@ _WHITESPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def level_lengths(window: int) -> list[int]:
-    """Lengths from the first level to the window, each about twice the one before."""
+    """Lengths of the two or more levels up to the window, each about twice the one before."""
     lengths = [window]
-    while lengths[0] >= 2 * SHORTEST_LEVEL:
+    while len(lengths) == 1 or lengths[0] >= 2 * SHORTEST_LEVEL:
         lengths.insert(0, (lengths[0] + 1) // 2)
     return lengths
 
