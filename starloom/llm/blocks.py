@@ -30,7 +30,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def search_blocks(rows: DataFrame, queries: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table],
-                  score_type: str, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+                  score_type: str, k: int) -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` best rows of each query, ties to the smaller vec_id.
 
     ``answer`` gets a block of rows and a block of queries, both led by
@@ -38,11 +38,12 @@ def search_blocks(rows: DataFrame, queries: DataFrame, answer: Callable[[pa.Tabl
     the best ``k`` of that block. Every row meets every query in one block, and
     a block sends on only its best rows.
     """
-    row_blocks = max(1, -(-rows.count() // block_rows))
+    row_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
     query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return df.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias(own),
+        # Both numbers need one type, or equal ones of the two tables would go to different tasks.
+        return df.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other), *df.columns)
 
     left = dealt(rows, "row_block", row_blocks, "query_block", query_blocks)

@@ -85,7 +85,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) ->
         ids, values = (rows[c].to_numpy() for c in ("vec_id", "code"))
         tables = SegmentTables(values.view(np.uint64))
         out = [np.empty((3, 0), np.int64)]
-        for query, code in zip(*(asked[c].to_numpy() for c in ("vec_id", "code")), strict=True):
+        for query, code in zip(*(asked[c].to_numpy() for c in ("vec_id", "code")), strict=True) if len(ids) else ():
             places, distances = tables.nearest(code.view(np.uint64), min(k + 1, len(ids)))
             best = np.lexsort((ids[places], distances))[:k + 1]
             best = best[ids[places[best]] != query]

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import url_rules
+from starloom.llm import blocks, url_rules
 from starloom.llm.blocks import usable_vectors
 from starloom.llm.chat import format_conversations, formatted_text, read_turns, text_part
 from starloom.llm.hamming import SegmentTables, nearest_codes
 from starloom.llm.permutation import nearest_vectors
+from starloom.session import session_conf
 
 URLS = [
     (1, "https://News.Example.ORG/es/a?q#f", "news.example.org", "/es/a", "example.org/es/", "block"),
@@ -45,7 +46,17 @@ def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     assert url_rules.DigestIndex(str(path)).find(["b/", "d/", "c/"]).tolist() == [1, -1, 0]
 
 
-def test_multi_index_search_is_exact(spark):
+def in_many_blocks(spark, monkeypatch, search, rows):
+    """The search with small blocks, each in a task of its own."""
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(blocks, "BLOCK_QUERIES", 3)
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "31"}):
+        found = search(rows, rows.where("vec_id % 100 = 0")).collect()
+    monkeypatch.undo()
+    return found
+
+
+def test_multi_index_search_is_exact(spark, monkeypatch):
     rng = np.random.default_rng(1)
     codes = np.concatenate((rng.integers(0, 1 << 63, 500, dtype=np.uint64), rng.integers(0, 64, 300, dtype=np.uint64)))
     tables = SegmentTables(codes)
@@ -55,6 +66,7 @@ def test_multi_index_search_is_exact(spark):
         assert sorted(tables.nearest(code, 10)[0]) == np.flatnonzero(distances <= limit).tolist()
     rows = spark.createDataFrame([(i, int(c)) for i, c in enumerate(codes.view(np.int64))], "vec_id long, code long")
     got = nearest_codes(rows, rows.where("vec_id % 100 = 0")).collect()
+    assert sorted(map(tuple, in_many_blocks(spark, monkeypatch, nearest_codes, rows))) == sorted(map(tuple, got))
     want = []
     for q in range(0, len(codes), 100):
         distances = np.bitwise_count(codes ^ codes[q])
@@ -64,7 +76,7 @@ def test_multi_index_search_is_exact(spark):
     assert nearest_codes(rows.limit(3), rows.limit(1)).count() == 2
 
 
-def test_vectors_found_by_pivots(spark):
+def test_vectors_found_by_pivots(spark, monkeypatch):
     rng = np.random.default_rng(2)
     values = rng.normal(size=(3000, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(values)]
@@ -73,6 +85,9 @@ def test_vectors_found_by_pivots(spark):
     assert vectors.count() == 3000
     got = nearest_vectors(vectors, vectors.where("vec_id % 100 = 0")).collect()
     assert len(got) == 300
+    # Small blocks are compared in full, so the search becomes exact.
+    exact = in_many_blocks(spark, monkeypatch, nearest_vectors, vectors)
+    assert len(exact) == 300 and len({r[:3:2] for r in exact} & {r[:3:2] for r in got}) >= 270
     hits = 0
     for q in range(0, 3000, 100):
         distances = np.sqrt(((values.astype(float) - values[q].astype(float)) ** 2).sum(axis=1))
