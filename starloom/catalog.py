@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import events, immigration, inventory, market, music, phone
+from starloom.plans import events, immigration, inventory, listening, market, music, phone
 from starloom.streaming import jobs as incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -47,6 +47,9 @@ JOBS: dict[str, Job] = {
     "session_lengths": music.session_lengths,
     "paid_conversion_by_week": music.paid_conversion_by_week,
     "daily_listeners_approx": music.daily_listeners_approx,
+    "user_level_periods": listening.user_level_periods,
+    "listener_retention": listening.listener_retention,
+    "songs_heard_together": listening.songs_heard_together,
     # wide-row event tables
     "event_csv_typed": events.event_csv_typed,
     "event_csv_consolidate": events.event_csv_consolidate,
