@@ -51,8 +51,8 @@ def _split_first(c, sep: str):
     return F.substring_index(c, sep, 1), after
 
 
-def lookup_rows(lines: DataFrame) -> DataFrame:
-    """Parse the three lookup files into (lookup, code, label) rows.
+def numbered_lookup_rows(lines: DataFrame) -> DataFrame:
+    """Parse the three lookup files into (lookup, line_no, code, label) rows.
 
     States: strip the line, split at the first run of white space.  Ports:
     split at the first ``;``.  Countries: split at the first tab.  Header
@@ -61,17 +61,22 @@ def lookup_rows(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1)
     stripped = _strip(F.col("line"))
     state = data.where(F.col("file_name") == LOOKUP_FILES["state"]).select(
-        F.lit("state").alias("lookup"),
+        F.lit("state").alias("lookup"), "line_no",
         F.regexp_extract(stripped, r"^(\S*)", 1).alias("code"),
         _strip(F.regexp_replace(stripped, r"^\S*", "")).alias("label"))
     parts = []
     for name, sep in (("port", ";"), ("country", "\t")):
         before, after = _split_first(F.col("line"), sep)
         parts.append(data.where(F.col("file_name") == LOOKUP_FILES[name]).select(
-            F.lit(name).alias("lookup"), _strip(before).alias("code"), _strip(after).alias("label")))
+            F.lit(name).alias("lookup"), "line_no", _strip(before).alias("code"), _strip(after).alias("label")))
     return state.unionByName(parts[0]).unionByName(parts[1])
 
 
+def lookup_rows(lines: DataFrame) -> DataFrame:
+    """The three lookup files as (lookup, code, label) rows."""
+    return numbered_lookup_rows(lines).drop("line_no")
+
+
 def lookup(lines: DataFrame, name: str) -> DataFrame:
     """One lookup as (code, label)."""
     return lookup_rows(lines).where(F.col("lookup") == name).select("code", "label")

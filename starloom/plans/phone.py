@@ -8,15 +8,19 @@ large share of all calls is reduced inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.casting import text_to
 from starloom.functions.text import phone_prefix
 from starloom.functions.time import day_first_time_of_day
-from starloom.schemas import IntegerType, LongType
+from starloom.schemas import IntegerType, LongType, struct
 from starloom.session import use_utc
 from starloom.sources.tables import read_table
+from starloom.sources.text_files import read_headerless_csv
+
+CALL_FIELDS = struct("caller string, callee string, started_at timestamp, seconds bigint")
+_DAY = 86_400
 
 
 def party_numbers(calls: DataFrame, texts: DataFrame) -> DataFrame:
@@ -124,6 +128,36 @@ def possible_telemarketers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return callers.join(others, "number", "left_anti").orderBy("number")
 
 
+def peak_calls_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """For each day of a headerless call file, the calls begun and the most in progress at once.
+
+    Fields are caller, callee, start (``dd-MM-yyyy HH:mm:ss``, UTC) and
+    seconds; one that can't be read fails the job. Calls become changes of the
+    number in progress, cut at midnight and summed per second, so that the
+    running sum of a day goes over 86,400 rows at most.
+    """
+    use_utc(spark)
+    calls = read_headerless_csv(spark, path, CALL_FIELDS, "dd-MM-yyyy HH:mm:ss")
+    missing = F.raise_error(F.lit("a call lacks its start or duration"))
+    begin, seconds = F.unix_seconds(F.coalesce("started_at", missing)), F.coalesce("seconds", missing)
+    last = F.greatest(begin, begin + seconds - 1)
+    spans = calls.select(begin.alias("begin"), (begin + seconds).alias("end"), (seconds > 0).alias("lasts"),
+                         F.explode(F.sequence(F.floor(begin / _DAY), F.floor(last / _DAY))).alias("day"))
+    midnight = F.col("day") * _DAY
+    starts = F.struct(F.greatest("begin", midnight).alias("second"), F.col("lasts").cast("int").alias("change"),
+                      (F.col("begin") >= midnight).cast("int").alias("started"))
+    ends = F.when(F.col("lasts") & (F.col("end") < midnight + _DAY),
+                  F.struct(F.col("end").alias("second"), F.lit(-1).alias("change"), F.lit(0).alias("started")))
+    changes = (spans.select("day", F.explode(F.array_compact(F.array(starts, ends))).alias("at")).select("day", "at.*")
+               .groupBy("day", "second").agg(F.sum("change").alias("change"), F.sum("started").alias("started")))
+    running = F.sum("change").over(Window.partitionBy("day").orderBy("second"))
+    days = changes.withColumn("calls", running).groupBy("day").agg(
+        F.sum("started").alias("calls_started"), F.max("calls").alias("peak_calls"),
+        F.max_by("second", F.struct("calls", -F.col("second"))).alias("second"))
+    return days.select(F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "calls_started", "peak_calls",
+                       F.when(F.col("peak_calls") > 0, F.timestamp_seconds("second")).alias("peak_at"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (as views of the same names) that state
 # what each query returns; the tests compare every query with its statement.
@@ -179,3 +213,14 @@ WHERE caller NOT IN (SELECT callee FROM phone_calls)
   AND caller NOT IN (SELECT receiver FROM phone_texts)
 ORDER BY number
 """
+
+PEAK_CALLS_BY_DAY_SQL = """
+WITH c AS (SELECT strptime(started_at, '%d-%m-%Y %H:%M:%S') AS s, s + to_seconds(CAST(seconds AS INT)) AS e FROM phone_calls),
+d AS (SELECT s, e, unnest(generate_series(date_trunc('day', s), greatest(s, e - INTERVAL 1 SECOND), INTERVAL 1 DAY)) AS day FROM c),
+m AS (SELECT DISTINCT day, greatest(s, day) AS moment FROM d),
+n AS (SELECT m.day, m.moment, count(d.s) AS calls FROM m LEFT JOIN d ON d.day = m.day AND d.s <= m.moment AND m.moment < d.e GROUP BY ALL),
+p AS (SELECT day, max(calls) AS peak_calls, arg_max(moment, ROW(calls, -epoch(moment))) AS moment FROM n GROUP BY day)
+SELECT CAST(day AS DATE) AS day, (SELECT count(*) FROM c WHERE date_trunc('day', s) = p.day) AS calls_started,
+       peak_calls, CASE WHEN peak_calls > 0 THEN moment END AS peak_at
+FROM p
+"""

@@ -49,16 +49,20 @@ def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None
      .csv(path))
 
 
-def replace_table(df: DataFrame, table: str, path: str | None = None) -> int:
-    """Replace a catalog table's data and schema; returns the number of rows loaded.
-
-    The row count is taken from the written table's metrics-free read-back,
-    a count over Parquet footers.
-    """
+def create_table_as(df: DataFrame, table: str, path: str | None = None) -> None:
+    """Create a table from a query, replacing an earlier one; with ``path`` its files lie there."""
     writer = df.write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
     writer.saveAsTable(table)
+
+
+def replace_table(df: DataFrame, table: str, path: str | None = None) -> int:
+    """Replace a catalog table's data and schema; returns the number of rows loaded.
+
+    The rows are counted from the written table's Parquet footers.
+    """
+    create_table_as(df, table, path)
     return df.sparkSession.table(table).count()
 
 
@@ -89,11 +93,6 @@ def publish_external(spark: SparkSession, table: str, name: str, location: str)
      .option("path", location).saveAsTable(name))
 
 
-def create_table_as(df: DataFrame, table: str) -> None:
-    """Create (or replace) a managed table from a query."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-
-
 def _aligned(df: DataFrame, table: str, columns) -> DataFrame:
     """The frame's ``columns`` placed by name in the table's column order; others NULL."""
     from pyspark.sql import functions as F

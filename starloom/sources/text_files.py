@@ -182,6 +182,13 @@ def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType
     return reader.csv(path)
 
 
-def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV records without a header, naming the fields by position."""
-    return read_delimited(spark, path, ",", schema, header=False)
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType,
+                        timestamp_format: str | None = None) -> DataFrame:
+    """Read CSV records without a header, naming the fields by position.
+
+    A field that does not convert to its declared type fails the job.
+    """
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)
