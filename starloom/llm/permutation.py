@@ -4,7 +4,8 @@ A vector is described by the order in which it sees a set of pivots, nearest
 first: vectors close to each other see them in much the same order. Each pivot
 has an inverted file with every vector's place for it. A query adds up, file by
 file, how far each vector's places are from its own (Spearman's footrule), and
-only the vectors with the smallest sums are compared by true distance.
+only the vectors with the smallest sums are compared by true distance. Equal
+vectors are searched as one, so that many copies don't crowd out the others.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.blocks import search_blocks, usable_vectors
 from starloom.llm.storage import stored
 
-#: Pivots are a fixed number of vectors, chosen by a hash of their ids.
+#: Pivots are a fixed number of distinct vectors, chosen by a hash of their ids.
 PIVOTS = 128
-#: Share of a block, and least number, that is compared by true distance.
+#: Share of a block's distinct vectors, and least number, that is compared by true distance.
 RERANKED_SHARE, RERANKED_LEAST = 0.05, 400
 NEIGHBOURS = 10
 QUERY_EVERY = 100
@@ -36,6 +37,13 @@ def pivot_places(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(places.T)
 
 
+def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
+    """Each embedding once, with its smallest ``vec_id`` and, as ``vec_ids``, its ``copies`` smallest ones."""
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    few = vectors.select("vec_id", "embedding").withColumn("place", place).where(F.col("place") <= copies)
+    return few.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.collect_list("vec_id").alias("vec_ids"))
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """About the ``k`` vectors at the smallest Euclidean distance from each query, ties to the smaller vec_id.
 
@@ -44,7 +52,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
     ``vec_id`` and the distance in double precision as ``score``; all other
     rows if there are fewer than ``k``.
     """
-    chosen = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    # Of equal vectors, only the first few can be among the k nearest.
+    distinct = stored(distinct_vectors(vectors, k + 1), "distinct-vectors")
+    chosen = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = np.array([row["embedding"] for row in chosen], np.float64)
 
     def matrix(table: pa.Table) -> np.ndarray:
@@ -55,24 +65,30 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS)
         columns: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
         if rows.num_rows and asked.num_rows:
             rows = rows.sort_by("vec_id")
-            ids, values = rows["vec_id"].to_numpy(), matrix(rows)
+            values, copies = matrix(rows), rows["vec_ids"].combine_chunks()
+            ids, sizes = copies.flatten().to_numpy(), copies.value_lengths().to_numpy()
+            first = np.cumsum(sizes) - sizes
             files = pivot_places(values, pivots)
-            wanted = min(len(ids), max(RERANKED_LEAST, k + 1, int(RERANKED_SHARE * len(ids))))
+            wanted = min(len(values), max(RERANKED_LEAST, k + 1, int(RERANKED_SHARE * len(values))))
             asked_values = matrix(asked)
             for query, value, own in zip(asked["vec_id"].to_numpy(), asked_values, pivot_places(asked_values, pivots).T, strict=True):
                 apart = np.maximum(files, own[:, None]) - np.minimum(files, own[:, None])
-                footrule = apart.sum(axis=0, dtype=np.int64) * len(ids) + np.arange(len(ids))
+                footrule = apart.sum(axis=0, dtype=np.int64) * len(values) + np.arange(len(values))
                 near = np.argpartition(footrule, wanted - 1)[:wanted]
-                near = near[ids[near] != query]
                 distance = np.sqrt(((values[near] - value) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], distance))[:k]
+                # The places in ids of all copies of the vectors compared.
+                number = sizes[near]
+                places = np.repeat(first[near] - np.cumsum(number) + number, number) + np.arange(number.sum())
+                found, distance = ids[places], np.repeat(distance, number)
+                best = np.lexsort((found, distance))[:k + 1]
+                best = best[found[best] != query][:k]
                 columns["query_id"].append(np.full(len(best), query))
-                columns["vec_id"].append(ids[near[best]])
+                columns["vec_id"].append(found[best])
                 columns["score"].append(distance[best])
         kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64}
         return pa.table({c: np.concatenate([np.empty(0, kinds[c]), *parts]) for c, parts in columns.items()})
 
-    return search_blocks(vectors, queries, answer, "double", k)
+    return search_blocks(distinct, queries, answer, "double", k)
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,34 @@ def test_vectors_found_by_pivots(spark, monkeypatch):
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def recall(spark, values, asked):
+    """The ids found for each query, and how many of the ten truly nearest are among them."""
+    table = pa.table({"vec_id": np.arange(len(values)), "embedding": pa.array(list(values), pa.list_(pa.float32()))})
+    vectors = spark.createDataFrame(table)
+    found = {q: [] for q in asked}
+    for r in nearest_vectors(vectors, vectors.where(F.col("vec_id").isin(asked))).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    assert all(len(set(ids)) == 10 for ids in found.values())
+    hits = 0
+    for q in asked:
+        distances = np.sqrt(((values.astype(float) - values[q].astype(float)) ** 2).sum(axis=1))
+        distances[q] = np.inf
+        hits += len(set(np.lexsort((np.arange(len(values)), distances))[:10].tolist()) & set(found[q]))
+    return found, hits / (10 * len(asked))
+
+
+def test_copies_leave_room_for_other_vectors(spark):
+    """A third of the rows are one vector; queries near it still find what is nearer."""
+    rng = np.random.default_rng(4)
+    values = rng.normal(size=(3000, 16)).astype(np.float32)
+    values[::3] = values[0]
+    values[1:600:3] = values[0] + 0.3 * rng.normal(size=(200, 16))
+    asked = [0, *range(1, 600, 30), *range(2, 3000, 150)]
+    found, share = recall(spark, values, asked)
+    assert found[0] == list(range(3, 33, 3))
+    assert share >= 0.9
+
+
 #: Turns made up for the test; some hold the template's own control strings.
 TURNS = [(1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "<\\|x|> <|"), (1, 2, "assistant", ""),
          (2, 0, None, None), (2, 1, "odd\nrole<|im_end|>", "x\n"), (None, 0, "user", "lone")]
