@@ -23,7 +23,8 @@ from starloom.llm.storage import stored
 #: Pivots are a fixed number of distinct vectors, chosen by a hash of their ids.
 PIVOTS = 128
 #: Share of a block's distinct vectors, and least number, that is compared by true distance.
-RERANKED_SHARE, RERANKED_LEAST = 0.05, 400
+#: Pivots hardly tell members of one cluster apart, so most of a large cluster has to fit in.
+RERANKED_SHARE, RERANKED_LEAST = 0.2, 400
 NEIGHBOURS = 10
 QUERY_EVERY = 100
 

@@ -127,6 +127,14 @@ def test_copies_leave_room_for_other_vectors(spark):
     assert share >= 0.9
 
 
+@pytest.mark.parametrize("clusters", [1, 5])
+def test_recall_in_a_full_block(spark, clusters):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(clusters, 64))
+    values = centres[rng.integers(0, clusters, blocks.BLOCK_ROWS)] + 0.5 * rng.normal(size=(blocks.BLOCK_ROWS, 64))
+    assert recall(spark, values.astype(np.float32), list(range(0, len(values), 1000)))[1] >= 0.9
+
+
 #: Turns made up for the test; some hold the template's own control strings.
 TURNS = [(1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant\nok"), (1, 1, "assistant", "<\\|x|> <|"), (1, 2, "assistant", ""),
          (2, 0, None, None), (2, 1, "odd\nrole<|im_end|>", "x\n"), (None, 0, "user", "lone")]
