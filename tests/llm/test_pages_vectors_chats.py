@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.llm import blocks, url_rules
 from starloom.llm.blocks import usable_vectors
 from starloom.llm.chat import format_conversations, formatted_text, read_turns, text_part
-from starloom.llm.hamming import SegmentTables, nearest_codes
+from starloom.llm.hamming import SegmentTables, nearest_codes, sign_code
 from starloom.llm.permutation import nearest_vectors
 from starloom.session import session_conf
 
@@ -77,6 +77,20 @@ def test_multi_index_search_is_exact(spark, monkeypatch):
     assert nearest_codes(rows.limit(3), rows.limit(1)).count() == 2
 
 
+@pytest.mark.parametrize("length", [40, 64, 200])
+def test_every_component_counts(spark, length):
+    values = np.random.default_rng(7).normal(size=(300, length)).astype(np.float32)
+    values[:, :64 if length > 64 else 0] = 1
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    codes = vectors.select("vec_id", sign_code(F.col("embedding")).alias("code"))
+    want = []
+    for q in range(0, 300, 100):
+        distances = ((values > 0) != (values[q] > 0)).sum(axis=1)
+        order = [i for i in np.lexsort((np.arange(300), distances)) if i != q][:10]
+        want += [(q, n + 1, i, distances[i]) for n, i in enumerate(order)]
+    assert sorted(map(tuple, nearest_codes(codes, codes.where("vec_id % 100 = 0")).collect())) == want
+
+
 def test_vectors_found_by_pivots(spark, monkeypatch):
     rng = np.random.default_rng(2)
     values = rng.normal(size=(3000, 16)).astype(np.float32)
