@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,10 @@ _BARE = re.compile(r"(?<!\S)[^\w\s]+(?!\S)")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
 _RUN = re.compile(r"(.)\1+", re.DOTALL)
+_PIECE = re.compile(r"\w+\W*|\W+")
+
+#: Longer words, such as texts without white space, are judged in pieces.
+LONGEST_WORD = 64
 
 #: What each labeller measures per word, and the values from which a text counts as bad and up to which as good.
 LABELLERS: dict[str, tuple[Callable[[str, list[str]], int], float, float]] = {
@@ -81,21 +86,30 @@ def agree(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.nda
     return good
 
 
-@lru_cache(maxsize=50_000)
 def _shape(word: str) -> int:
     """A feature for how a word is written, whatever its letters: ``Word,`` is ``a,`` and ``WORD!!!`` is ``A!!``."""
-    shape = _LETTERS.sub(lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", _DIGITS.sub("0", word[:64]))
+    shape = _LETTERS.sub(lambda m: "A" if len(m[0]) > 1 and m[0].isupper() else "a", _DIGITS.sub("0", word))
     return feature(_RUN.sub(r"\1\1", shape))
 
 
+_known_shape = lru_cache(maxsize=50_000)(_shape)
+
+
+def _shapes(word: str) -> list[int]:
+    """The shape of a word; of a long one, those of its pieces, which end where letters or digits follow other signs."""
+    if len(word) <= LONGEST_WORD:
+        return [_known_shape(word)]
+    return [_known_shape(piece) if len(piece) <= LONGEST_WORD else _shape(piece) for piece in _PIECE.findall(word)]
+
+
 _PLAIN, _SAME = _shape("word"), feature("as one of the two words before")
 
 
 def _features(text: str | None) -> np.ndarray:
     words = (text or "").split()
     same = sum(map(str.__eq__, words, words[1:])) + sum(map(str.__eq__, words, words[2:]))
-    odd = [_shape(w) for w in words if w.isupper() or not w.isalpha()]
-    return np.array(odd + [_PLAIN] * (len(words) - len(odd)) + [_SAME] * same, np.int32)
+    odd = [_shapes(w) for w in words if w.isupper() or not w.isalpha()]
+    return np.array([*chain.from_iterable(odd), *[_PLAIN] * (len(words) - len(odd)), *[_SAME] * same], np.int32)
 
 
 def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LinearModel:

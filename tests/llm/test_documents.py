@@ -186,6 +186,15 @@ def test_quality_is_learnt_without_labels(spark, documents):
     assert score_quality(documents.limit(0)).count() == 0
 
 
+def test_words_are_judged_to_their_end(spark):
+    """Made-up documents; the last two have no white space, and their first 64 letters look like a plain word."""
+    rows = [(i, words(i, 60) if i % 5 else junk(words(i, 60), i // 5 % 4)) for i in range(400)]
+    start = words(400, 13).replace(" ", "")
+    rows += [(400, start + junk(words(401, 60), 2).replace(" ", "")), (401, start + words(401, 60).replace(" ", ""))]
+    got = {r["doc_id"]: r["keep"] for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not got[400] and got[401]
+
+
 def test_toxicity_on_held_out_documents(spark, documents):
     rows = [(i, words(i, 60) + (" you idiot" if i % 4 == 0 else "")) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
