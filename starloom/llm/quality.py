@@ -113,7 +113,7 @@ def _features(text: str | None) -> np.ndarray:
 
 
 def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LinearModel:
-    """Learn a scorer from the texts of ``docs``: the votes of all, and the words of about ``training_rows``."""
+    """Learn a scorer from ``docs(doc_id, text)``: the votes of all, and the words of about ``training_rows``."""
     @F.pandas_udf("binary")
     def vote(texts: pd.Series) -> pd.Series:
         return texts.map(votes, na_action=None)
@@ -127,7 +127,7 @@ def fit_quality(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> LinearMo
         return LinearModel(np.zeros(1, np.float32), 0.0)
     good = agree(np.array([list(row["votes"]) for row in found]), np.array([row["count"] for row in found]))
     chance = {bytes(row["votes"]): p for row, p in zip(found, good, strict=True)}
-    sample = about(docs, training_rows, sum(row["count"] for row in found), "text").select(
+    sample = about(docs, training_rows, sum(row["count"] for row in found), "doc_id", "text").select(
         example("text").alias("e")).select("e.*").toArrow()
     rows = Rows([f.values.to_numpy() for f in sample["features"]])
     targets = np.array([chance[v] for v in sample["votes"].to_pylist()])

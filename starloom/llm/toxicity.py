@@ -79,14 +79,18 @@ def _examples(text: str | None, label: float, terms: tuple[tuple[str, ...], ...]
 
 def fit_toxicity(labelled: DataFrame, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
                  swap_penalty: float = SWAP_PENALTY, training_rows: int = TRAINING_ROWS) -> LinearModel:
-    """Learn from about ``training_rows`` of ``labelled(text, toxic)``; rows without a label are ignored."""
+    """Learn from about ``training_rows`` of ``labelled(text, toxic)``; rows without a label are ignored.
+
+    With a ``doc_id``, copies of a text are chosen one by one.
+    """
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame([e for text, label in zip(batch["text"], batch["toxic"], strict=True)
                                 for e in _examples(text, label, terms)], columns=["features", "label", "swapped"])
 
-    labelled = labelled.where("toxic IS NOT NULL").select("text", F.col("toxic").cast("double"))
-    found = about(labelled, training_rows, labelled.count(), "text").mapInPandas(
+    labelled = labelled.where("toxic IS NOT NULL")
+    key = [c for c in ("doc_id", "text") if c in labelled.columns]
+    found = about(labelled, training_rows, labelled.count(), *key).select("text", F.col("toxic").cast("double")).mapInPandas(
         examples, "features array<int>, label double, swapped array<int>").toArrow()
     features, swapped = ([None if x.values is None else x.values.to_numpy() for x in found[c]] for c in ("features", "swapped"))
     rows = Rows(features)
@@ -115,12 +119,12 @@ def toxicity(text: Column, model: LinearModel) -> Column:
 
 
 def training_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents that may be learnt from; a third is held out.
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents that may be learnt from; a third is held out.
 
     Of contradicting labels on one document, toxic holds.
     """
     known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(~held_out(F.col("doc_id")))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(known, "doc_id")
 
 
 def held_out(doc_id: Column) -> Column:

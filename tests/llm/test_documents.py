@@ -10,15 +10,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starloom.llm import linear, quality
+from starloom.llm import toxicity as toxicity_module
 from starloom.llm.chunked_bpe import ChunkEncoder, encode_documents
 from starloom.llm.packing import pack_documents
 from starloom.llm.quality import drop_low_quality, score_quality
 from starloom.llm.repeats import drop_repeats, remove_repeats
 from starloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicates
 from starloom.llm.tokens import default_tokenizer, shared_encoder
-from starloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, toxicity
+from starloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, toxicity, training_documents
 
 
 def words(seed: int, n: int) -> str:
@@ -206,6 +209,22 @@ def test_toxicity_on_held_out_documents(spark, documents):
     assert score_toxicity(documents.limit(0), labels).count() == 0
 
 
+def test_copies_are_sampled_one_by_one(spark, monkeypatch):
+    sizes = []
+
+    def fit(rows, *args, **kwargs):
+        sizes.append(len(rows.sizes))
+        return linear.fit(rows, *args, **kwargs)
+
+    monkeypatch.setattr(quality, "fit", fit)
+    monkeypatch.setattr(toxicity_module, "fit", fit)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit(words(1, 20)).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    quality.fit_quality(docs, training_rows=200)
+    fit_toxicity(training_documents(docs, labels), training_rows=200)
+    assert len(sizes) == 2 and all(100 < n < 300 for n in sizes)
+
+
 def test_naming_a_group_is_no_insult(spark):
     """Made-up sentences in which one group is insulted far more often than others."""
     rows = [(f"{words(i, 8)} the {'women' if i % 3 else 'men'} {'are idiots' if i % 3 else 'are here'}", int(i % 3 > 0))
