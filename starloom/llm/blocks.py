@@ -29,17 +29,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
             .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
 
-def search_blocks(rows: DataFrame, queries: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table],
-                  score_type: str, k: int) -> DataFrame:
-    """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` best rows of each query, ties to the smaller vec_id.
+def meet_in_blocks(rows: DataFrame, queries: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
+                   block_rows: int, block_queries: int) -> DataFrame:
+    """Let every row meet every query in one block, and return what ``answer(rows, queries)`` finds in each.
 
-    ``answer`` gets a block of rows and a block of queries, both led by
-    ``vec_id``, and returns ``query_id``, ``vec_id`` and ``score`` of at least
-    the best ``k`` of that block. Every row meets every query in one block, and
-    a block sends on only its best rows.
+    Both tables are led by ``vec_id``; a block holds about ``block_rows`` and ``block_queries`` of them.
     """
-    row_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    row_blocks = max(1, -(-rows.count() // block_rows))
+    query_blocks = max(1, -(-queries.count() // block_queries))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
         # Both numbers need one type, or equal ones of the two tables would go to different tasks.
@@ -48,8 +45,19 @@ def search_blocks(rows: DataFrame, queries: DataFrame, answer: Callable[[pa.Tabl
 
     left = dealt(rows, "row_block", row_blocks, "query_block", query_blocks)
     right = dealt(queries, "query_block", query_blocks, "row_block", row_blocks)
-    best = (left.groupBy("row_block", "query_block").cogroup(right.groupBy("row_block", "query_block"))
-            .applyInArrow(lambda x, y: answer(x.drop(["row_block", "query_block"]), y.drop(["row_block", "query_block"])),
-                          f"query_id long, vec_id long, score {score_type}"))
+    return (left.groupBy("row_block", "query_block").cogroup(right.groupBy("row_block", "query_block"))
+            .applyInArrow(lambda x, y: answer(x.drop(["row_block", "query_block"]), y.drop(["row_block", "query_block"])), schema))
+
+
+def search_blocks(rows: DataFrame, queries: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table],
+                  score_type: str, k: int) -> DataFrame:
+    """Return ``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` best rows of each query, ties to the smaller vec_id.
+
+    ``answer`` gets a block of rows and a block of queries, both led by
+    ``vec_id``, and returns ``query_id``, ``vec_id`` and ``score`` of at least
+    the best ``k`` of that block. Every row meets every query in one block, and
+    a block sends on only its best rows.
+    """
+    best = meet_in_blocks(rows, queries, answer, f"query_id long, vec_id long, score {score_type}", BLOCK_ROWS, BLOCK_QUERIES)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
