@@ -1,22 +1,17 @@
-"""Shared fixtures: one local Spark session, the test tables, and a DuckDB comparison."""
+"""Shared fixtures: one local Spark session and the test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import sys
 import tempfile
-from decimal import Decimal
 
-import duckdb
 import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from starloom.schemas import RAW_TABLES
 from starloom.session import build_session
 
 
@@ -41,47 +36,3 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(tables_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def norm_rows(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
-
-
-def assert_matches_sql(df, sql: str, tables_dir: str, ordered: bool = False):
-    """The DataFrame holds exactly the rows of the DuckDB statement (as a multiset)."""
-    got = [tuple(r) for r in df.collect()]
-    con = duck(tables_dir)
-    cur = con.execute(sql)
-    want = cur.fetchall()
-    names = [d[0] for d in cur.description]
-    assert df.columns == names, (df.columns, names)
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in got] == \
-               [tuple(_norm(v) for v in r) for r in want]
-    g, w = norm_rows(got), norm_rows(want)
-    assert len(g) == len(w), (len(g), len(w))
-    assert g == w, [x for x in zip(g, w) if x[0] != x[1]][:5]

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import duck
+from sql_comparison import duck
 
 from starloom.plans import events
 from starloom.sources.tables import read_table

@@ -4,7 +4,7 @@ import csv
 import os
 import tempfile
 
-from conftest import duck, norm_rows
+from sql_comparison import duck, norm_rows
 
 from starloom import schemas
 from starloom.functions.sql import register_sql_functions

@@ -1,7 +1,7 @@
 """Immigration tables and reports against their DuckDB statements."""
 
 import pytest
-from conftest import assert_matches_sql, duck
+from sql_comparison import assert_matches_sql, duck
 
 from starloom.plans import immigration as im
 

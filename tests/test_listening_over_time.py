@@ -1,7 +1,7 @@
 """Level periods, retention and songs heard together against their SQL."""
 
 import pytest
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from starloom.plans import listening
 

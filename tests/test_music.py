@@ -1,7 +1,7 @@
 """Music star queries against their DuckDB statements, on the small and the odd tables."""
 
 import pytest
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from starloom.plans import music
 
@@ -38,7 +38,7 @@ def test_matches_sql(spark, small_dir, odd_dir, query, sql, which):
 
 
 def test_warehouse_fact_keeps_every_match_with_distinct_ids(spark, small_dir):
-    from conftest import duck, norm_rows
+    from sql_comparison import duck, norm_rows
     fact = music.warehouse_star_load(spark, small_dir)
     rows = fact.collect()
     ids = [r.songplay_id for r in rows]
@@ -53,7 +53,7 @@ def test_warehouse_fact_keeps_every_match_with_distinct_ids(spark, small_dir):
 
 
 def test_daily_listeners_within_five_percent(spark, small_dir):
-    from conftest import duck
+    from sql_comparison import duck
     got = {r.day: r.approx_listeners for r in
            music.daily_listeners_approx(spark, small_dir).collect()}
     exact = dict(duck(small_dir).execute("""

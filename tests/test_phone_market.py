@@ -1,7 +1,7 @@
 """Phone answers, market reports and raw counts against their DuckDB statements."""
 
 import pytest
-from conftest import assert_matches_sql
+from sql_comparison import assert_matches_sql
 
 from starloom.plans import inventory, market, phone
 

@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import duck, norm_rows
+from sql_comparison import duck, norm_rows
 
 from starloom.plans import events, music
 from starloom.sources.tables import read_table
