@@ -12,29 +12,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.keyed import last_per_key
+from starloom.operators.keyed import key_bucket, last_per_key
+from starloom.session import path_exists
 
 #: Key buckets of a stored table. More of them spare reading where deliveries are small.
 KEY_BUCKETS = 4
 
 
-def key_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
 def read_changes(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All changes of a stored table, with ``delivery``, ``bucket``, ``inserted`` and ``changed``; none if there is no table yet."""
     whole = f"{schema}, inserted boolean, changed boolean, delivery int, bucket int"
-    try:
-        return spark.read.schema(whole).parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], whole)
 
 
 def stored_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

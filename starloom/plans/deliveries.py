@@ -7,13 +7,13 @@ stored paid user into a free one.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.stored_keys import key_bucket, load_delivery, read_changes
+from starloom.operators.keyed import key_bucket
+from starloom.operators.stored_keys import KEY_BUCKETS, load_delivery, read_changes
 from starloom.plans.music import FILE_ORDER, first_records, plays
-from starloom.session import use_utc, work_dir
+from starloom.session import path_exists, use_utc, work_dir
 from starloom.sinks.files import write_parquet
 from starloom.sources.tables import read_table
 from starloom.streaming.incremental import input_version
@@ -42,15 +42,6 @@ def offered_inserts(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     return {name: (users if name == "users" else songs).select(*_columns(name), *FILE_ORDER, "folder") for name in TABLES}
 
 
-def _finished(spark: SparkSession, path: str) -> set[int]:
-    try:
-        return {r["delivery"] for r in spark.read.schema("delivery int").parquet(path).collect()}
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return set()
-
-
 def load_deliveries(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str, at_most: int | None = None) -> DataFrame:
     """Load all deliveries that aren't finished yet, in turn, into the tables under ``out``; returns the ledger.
 
@@ -61,21 +52,22 @@ def load_deliveries(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
     ``ignored``, and how many rows the table then ``stored``.
     """
     for name, inserts in offered_inserts(log, catalog).items():
-        write_parquet(inserts.withColumn("bucket", key_bucket([TABLES[name][0]])), f"{out}/offered/{name}", ["folder"])
+        write_parquet(inserts.withColumn("bucket", key_bucket([TABLES[name][0]], KEY_BUCKETS)), f"{out}/offered/{name}", ["folder"])
     offered = {name: spark.read.schema(f"{TABLES[name][1]}, file_path string, line_no int, bucket int, folder string")
                .parquet(f"{out}/offered/{name}") for name in TABLES}
     # One row for each folder and table; it bounds what is collected.
     contents = [(r["folder"], name, r["buckets"], r["n"]) for name, inserts in offered.items() for r in inserts.groupBy("folder").agg(
         F.collect_set("bucket").alias("buckets"), F.count("*").alias("n")).collect()]
     folders = sorted({c[0] for c in contents}, key=lambda f: (not f.startswith("song_data/"), f + "/"))
-    done = _finished(spark, f"{out}/finished")
+    finished = f"{out}/finished"
+    done = {r["delivery"] for r in spark.read.parquet(finished).collect()} if path_exists(spark, finished) else set()
     for delivery in [d for d in range(len(folders)) if d not in done][:at_most]:
         for folder, name, touched, _ in contents:
             if folder == folders[delivery]:
                 key, schema = TABLES[name]
                 load_delivery(offered[name].where(F.col("folder") == folder).drop("folder", "bucket"), f"{out}/{name}", schema, [key],
                               FILE_ORDER, delivery, PAID_TURNS_FREE if name == "users" else None, touched)
-        spark.createDataFrame([(delivery,)], "delivery int").coalesce(1).write.mode("append").parquet(f"{out}/finished")
+        spark.createDataFrame([(delivery,)], "delivery int").coalesce(1).write.mode("append").parquet(finished)
         done.add(delivery)
     return _ledger(spark, out, [(folders.index(f), f, name, n) for f, name, _, n in contents if folders.index(f) in done])
 

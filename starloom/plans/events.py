@@ -9,8 +9,8 @@ question:
 * by song and user      - who listened to a song.
 
 Each table keeps one row per primary key, the last written (greatest file and
-line) winning, and is stored bucketed by its partition key and sorted by its
-clustering column, so a key lookup reads one bucket of sorted rows.
+line) winning. It is stored in folders by bucket of its partition key, sorted by
+its clustering column, so a key lookup reads one folder of sorted rows.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from starloom import schemas
 from starloom.functions.casting import cast_to_schema, text_to
-from starloom.operators.keyed import build_query_table, last_per_key
-from starloom.session import use_utc, work_dir
-from starloom.sinks.files import write_csv_quoted
-from starloom.sources.tables import read_table
+from starloom.operators.keyed import build_query_table, rows_of_key
+from starloom.session import path_exists, use_utc, work_dir
+from starloom.sinks.files import report_loaded, write_csv_quoted
+from starloom.sources.tables import read_table, table_glob
 from starloom.sources.text_files import parse_csv_lines
+from starloom.streaming.incremental import input_version
 
 # Column order of the daily event CSV header.
 EVENT_HEADER = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
@@ -65,11 +66,6 @@ def typed_kept_rows(lines: DataFrame) -> DataFrame:
         F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
 
 
-def session_item_rows(typed: DataFrame) -> DataFrame:
-    return last_per_key(typed, ["session_id", "item_in_session"], ORDER,
-                        keep=["artist", "song", "length"])
-
-
 def typed_events(lines: DataFrame) -> DataFrame:
     """Every data line with all 16 fields converted; a bad value fails the job."""
     return cast_to_schema(event_rows(lines), schemas.EVENT_CSV_TYPED, strict=True)
@@ -140,44 +136,50 @@ def session_tables_load(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                       "artist", "song", "length")
 
 
+def open_session_tables(spark: SparkSession, tables_dir: str) -> tuple[str, int]:
+    """The folder of the three stored query tables and their number of buckets.
+
+    The tables are built when a lookup first needs them, and again when the
+    event files have changed.
+    """
+    use_utc(spark)
+    root = work_dir(spark, "session_lookups", tables_dir)
+    out = input_version(spark, table_glob(tables_dir, "event_csv_lines"), root)
+    if not path_exists(spark, f"{out}/buckets"):
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        store_session_tables(spark, _lines(spark, tables_dir), out, f"lookup_{root.rsplit('-', 1)[-1]}", buckets)
+        report_loaded(spark, f"{out}/buckets", {"buckets": buckets})
+    return out, spark.read.parquet(f"{out}/buckets").first()["loaded"]
+
+
 def session_item_lookup(spark: SparkSession, tables_dir: str, session_id: int | None = None,
                         item_in_session: int | None = None) -> DataFrame:
     """Artist, song and length at one position of one session.
 
-    By default the smallest session id among kept rows and, in it, the
-    smallest item.  The default is found by a one-row aggregate and applied
-    by an equi-join, so nothing passes through the driver.
+    By default the smallest session id and, in it, the smallest item.
     """
-    typed = typed_kept_rows(_lines(spark, tables_dir)).dropna(subset=["session_id", "item_in_session"])
+    out, buckets = open_session_tables(spark, tables_dir)
+    items = spark.read.parquet(f"{out}/session_items")
     if session_id is None:
-        first = typed.agg(F.min(F.struct("session_id", "item_in_session")).alias("k"))
-        target = first.select(F.col("k.session_id").alias("session_id"),
-                              F.col("k.item_in_session").alias("item_in_session"))
-    else:
-        target = typed.sparkSession.createDataFrame(
-            [(session_id, item_in_session)], "session_id bigint, item_in_session int")
-    hits = typed.join(target, ["session_id", "item_in_session"], "inner")
-    return session_item_rows(hits).select("artist", "song", "length")
+        session_id, item_in_session = items.agg(F.min(F.struct("session_id", "item_in_session")).alias("k")).first()["k"] or (None, None)
+    return (rows_of_key(items, buckets, session_id=session_id).where(F.col("item_in_session") == F.lit(item_in_session).cast("int"))
+            .select("artist", "song", "length"))
 
 
 def user_session_playlist(spark: SparkSession, tables_dir: str, user_id: int | None = None,
                           session_id: int | None = None) -> DataFrame:
     """The songs one user heard in one session, in item order, with the user's name.
 
-    By default the (user, session) pair with the most kept rows, ties to the
+    By default the (user, session) pair with the most event rows, ties to the
     smaller user id and then session id.
     """
-    typed = typed_kept_rows(_lines(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    out, buckets = open_session_tables(spark, tables_dir)
     if user_id is None:
-        counts = typed.groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
-        target = counts.orderBy(F.desc("n"), "user_id", "session_id").limit(1).drop("n")
-    else:
-        target = typed.sparkSession.createDataFrame([(user_id, session_id)],
-                                                    "user_id bigint, session_id bigint")
-    hits = typed.join(target, ["user_id", "session_id"], "inner")
-    latest = last_per_key(hits, ["item_in_session"], ORDER,
-                          keep=["artist", "song", "first_name", "last_name"])
-    return latest.orderBy("item_in_session")
+        counts = (spark.read.parquet(f"{out}/kept_rows").dropna(subset=["user_id", "session_id", "item_in_session"])
+                  .groupBy("user_id", "session_id").agg(F.count(F.lit(1)).alias("n")))
+        user_id, session_id, _ = counts.orderBy(F.desc("n"), "user_id", "session_id").first() or (None,) * 3
+    found = rows_of_key(spark.read.parquet(f"{out}/user_sessions"), buckets, user_id=user_id, session_id=session_id)
+    return found.select("item_in_session", "artist", "song", "first_name", "last_name").orderBy("item_in_session")
 
 
 def song_listeners(spark: SparkSession, tables_dir: str, song: str | None = None) -> DataFrame:
@@ -185,11 +187,9 @@ def song_listeners(spark: SparkSession, tables_dir: str, song: str | None = None
 
     By default the title with the most distinct users, ties to the smallest text.
     """
-    typed = typed_kept_rows(_lines(spark, tables_dir)).where(F.col("user_id").isNotNull())
+    out, buckets = open_session_tables(spark, tables_dir)
+    listeners = spark.read.parquet(f"{out}/song_listeners")
     if song is None:
-        counts = typed.groupBy("song").agg(F.count_distinct("user_id").alias("n"))
-        target = counts.orderBy(F.desc("n"), "song").limit(1).drop("n")
-    else:
-        target = typed.sparkSession.createDataFrame([(song,)], "song string")
-    hits = typed.join(target, ["song"], "inner")
-    return last_per_key(hits, ["user_id"], ORDER, keep=["first_name", "last_name"])
+        counts = listeners.groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+        song, _ = counts.orderBy(F.desc("n"), "song").first() or (None,) * 2
+    return rows_of_key(listeners, buckets, song=song).select("user_id", "first_name", "last_name")

@@ -105,3 +105,9 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/starloom/{job}-{tag}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the file system that its path names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)

@@ -11,12 +11,14 @@ from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.plans import events, music
 from starloom.session import use_utc, work_dir
 from starloom.sources.tables import read_parquet, read_table, table_glob
-from starloom.streaming.incremental import (BATCH_COLUMN, file_stream, input_version, latest_rows,
-                                            run_batches, stage_incrementally,
+from starloom.streaming.incremental import (BATCH_COLUMN, compact_changes, file_stream, input_version,
+                                            latest_rows, read_changes, run_batches, stage_incrementally,
                                             write_batch_partition)
 
 #: Files that one batch of a scheduled run takes at most.
 FILES_PER_BATCH = 1000
+#: Batches of changes that are read one by one before they are compacted.
+COMPACTED_AFTER = 20
 
 SESSION_KEY = ["session_id", "item_in_session"]
 
@@ -47,7 +49,8 @@ def maintain_session_items(spark: SparkSession, source: str, out: str,
     Each batch parses its lines, keeps rows with an artist, reduces them to
     the latest row per key and stores that as the batch's change set.  The
     table is every key's latest change, by (file name, line number), so the
-    result does not depend on how files were split into batches.
+    result does not depend on how files were split into batches.  Once
+    ``COMPACTED_AFTER`` batches have gathered, they are compacted.
     """
     stream = file_stream(spark, source, schemas.RAW_TABLES["event_csv_lines"],
                          pattern=pattern, max_files_per_trigger=max_files_per_trigger)
@@ -60,12 +63,12 @@ def maintain_session_items(spark: SparkSession, source: str, out: str,
         write_batch_partition(latest, changes, batch_id)
 
     run_batches(stream, upsert, f"{out}/_checkpoints/session_items")
+    compact_changes(spark, changes, SESSION_KEY, events.ORDER, COMPACTED_AFTER)
     return session_items_table(spark, changes)
 
 
 def session_items_table(spark: SparkSession, changes: str) -> DataFrame:
-    rows = spark.read.parquet(changes)
-    return latest_rows(rows, SESSION_KEY, events.ORDER, ["artist", "song", "length"]).select(
+    return latest_rows(read_changes(spark, changes), SESSION_KEY, events.ORDER, ["artist", "song", "length"]).select(
         F.col("session_id").cast("bigint"), F.col("item_in_session").cast("int"),
         "artist", "song", F.col("length").cast("double"))
 
@@ -84,10 +87,10 @@ def refresh_star(spark: SparkSession, source: str, catalog: DataFrame, out: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Refresh the listening star as log files land; returns the whole play fact.
 
-    Once per run, songs and artists are replaced from the catalog.  Per
-    batch, plays are matched to the catalog (exact text, whole-second
-    durations) with an MD5 play key, and users, times and plays are stored as
-    the batch's partition.  The dimensions' key columns are checked first: a
+    Once per run, songs and artists are replaced from the catalog.  Each batch
+    first stages its log lines, as a partition of its own.  From there, plays
+    are matched to the catalog (exact text, whole-second durations) with an MD5
+    play key, and users, times and plays are stored as the batch's partition.  The dimensions' key columns are checked first: a
     NULL key fails the run and leaves the stored tables as they were.
     """
     raise_on_failures(check_not_null([("songs", catalog, "song_id"),
@@ -96,8 +99,12 @@ def refresh_star(spark: SparkSession, source: str, catalog: DataFrame, out: str,
     music.artists_distinct_rows(catalog).write.mode("overwrite").parquet(f"{out}/artists")
     stream = file_stream(spark, source, schemas.RAW_TABLES["listen_events"],
                          pattern=pattern, max_files_per_trigger=max_files_per_trigger)
+    staged = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LOG_FIELDS)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
+    def load(landed: DataFrame, batch_id: int) -> None:
+        write_batch_partition(landed.select(*music.LOG_COLUMNS), f"{out}/staging_events", batch_id)
+        batch = (spark.read.schema(f"{staged}, {BATCH_COLUMN} bigint").parquet(f"{out}/staging_events")
+                 .where(F.col(BATCH_COLUMN) == batch_id))
         played = music.plays(batch)
         users = music.users_distinct_rows(played)
         raise_on_failures(check_not_null([

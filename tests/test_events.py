@@ -115,7 +115,10 @@ def test_query_tables_have_one_file_for_each_bucket(spark, small_dir):
     names = events.store_session_tables(spark, read_table(spark, small_dir, "event_csv_lines").repartition(6),
                                         out, "bucket_test", buckets=5)
     for table in names:
-        assert len([f for f in os.listdir(f"{out}/{table}") if f.endswith(".parquet")]) <= 5
+        folders = [f for f in os.listdir(f"{out}/{table}") if f.startswith("bucket=")]
+        assert 1 < len(folders) <= 5
+        for folder in folders:
+            assert len([f for f in os.listdir(f"{out}/{table}/{folder}") if f.endswith(".parquet")]) == 1
     assert spark.table(names["session_items"]).count() == events.session_tables_load(spark, small_dir).count()
 
 
@@ -128,3 +131,27 @@ def test_rows_without_session_or_song(spark):
     root = tempfile.mkdtemp(prefix="blank-")
     lines.write.parquet(f"{root}/event_csv_lines.parquet")
     assert [tuple(r) for r in events.session_item_lookup(spark, root).collect()] == [("Band", "", 1.5)]
+
+
+def test_lookups_read_one_bucket(spark, small_dir):
+    for found, table in ((events.session_item_lookup(spark, small_dir), "session_items"),
+                         (events.user_session_playlist(spark, small_dir), "user_sessions"),
+                         (events.song_listeners(spark, small_dir), "song_listeners")):
+        out, buckets = events.open_session_tables(spark, small_dir)
+        assert found.count() > 0
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        bucket = plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert "(bucket#" in bucket and "xxhash64" not in bucket
+        assert len({f.rsplit("/", 2)[1] for f in spark.read.parquet(f"{out}/{table}").inputFiles()}) > 1
+        assert "event_csv_lines" not in plan
+
+
+def test_lookups_follow_new_files(spark):
+    """Lines made up for the test."""
+    root = tempfile.mkdtemp(prefix="lookup-")
+    for number, artist in enumerate(("Old", "New")):
+        (spark.createDataFrame([(f"{number}.csv", 1, "header"), (f"{number}.csv", 2, f"{artist},,,0,,1.5,free,,,,,5,X,,,7")],
+                               "file_name string, line_no int, line string")
+         .write.mode("overwrite").parquet(f"{root}/event_csv_lines.parquet"))
+        assert [r["artist"] for r in events.session_item_lookup(spark, root).collect()] == [artist]
+    assert events.session_item_lookup(spark, root, 6, 0).count() == 0

@@ -8,7 +8,7 @@ from sql_comparison import duck, norm_rows
 from starloom.plans import events, music
 from starloom.sources.tables import read_table
 from starloom.streaming import jobs
-from starloom.streaming.incremental import write_batch_partition
+from starloom.streaming.incremental import compact_changes, read_changes, write_batch_partition
 
 
 def land(spark, df, folder, name):
@@ -58,6 +58,29 @@ def test_session_stream_matches_batch_table(spark, small_dir):
         norm_rows([tuple(r) for r in want.collect()])
 
 
+def test_compaction_keeps_the_rows(spark, small_dir, monkeypatch):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="compacted-")
+    lines, files = by_day(spark, small_dir, "event_csv_lines", "file_name")
+    want = norm_rows([tuple(r) for r in events.session_tables_load(spark, small_dir).collect()])
+    # Later days land first, so that newer batches hold older changes.
+    for i, f in enumerate(reversed(files)):
+        land(spark, lines.where(lines.file_name == f), landing, f"part-{i:04d}.parquet")
+        if i in (len(files) // 3, 2 * len(files) // 3):
+            monkeypatch.setattr(jobs, "COMPACTED_AFTER", 2)
+            jobs.maintain_session_items(spark, landing, out, pattern="*.parquet", max_files_per_trigger=3)
+    monkeypatch.setattr(jobs, "COMPACTED_AFTER", 1000)
+    before = jobs.maintain_session_items(spark, landing, out, pattern="*.parquet", max_files_per_trigger=3)
+    changes = f"{out}/session_items_changes"
+    assert norm_rows([tuple(r) for r in before.collect()]) == want
+    assert compact_changes(spark, changes, jobs.SESSION_KEY, events.ORDER)
+    assert not compact_changes(spark, changes, jobs.SESSION_KEY, events.ORDER)
+    assert norm_rows([tuple(r) for r in jobs.session_items_table(spark, changes).collect()]) == want
+    rows = read_changes(spark, changes)
+    assert rows.count() == len(want)
+    again = jobs.maintain_session_items(spark, landing, out, pattern="*.parquet")
+    assert norm_rows([tuple(r) for r in again.collect()]) == want
+
+
 def test_replayed_batch_changes_nothing(spark):
     out = tempfile.mkdtemp(prefix="replay-")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
@@ -79,6 +102,8 @@ def test_hourly_refresh_equals_batch_definition(spark, small_dir):
     again = jobs.refresh_star(spark, landing, catalog, out, pattern="*.parquet")
     want = duck(small_dir).execute(music.HOURLY_SONG_PLAYS_SQL).fetchall()
     assert norm_rows([tuple(r) for r in got.collect()]) == norm_rows(want)
+    staged = spark.read.parquet(f"{out}/staging_events").select(*music.LOG_COLUMNS).collect()
+    assert norm_rows(map(tuple, staged)) == norm_rows(duck(small_dir).execute(jobs.HOURLY_EVENT_STAGING_SQL).fetchall())
     assert again.count() == len(want)
 
 
