@@ -21,6 +21,7 @@ plays per song key before joining, which removes the skew altogether.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -450,9 +451,16 @@ def run_music_star(spark: SparkSession, song_root: str, log_root: str, out: str,
     Returns the stored tables' paths.  A rerun replaces them.
     """
     use_utc(spark)
-    catalog, log = read_song_files(spark, song_root), read_log_files(spark, log_root)
     if variant == "lake":
-        return store_lake_star(log, catalog, out)
+        # This style needs no line numbers; the parsed rows serve all outputs.
+        catalog = read_json_tree(spark, song_root, schemas.SONG_FIELDS).persist(StorageLevel.DISK_ONLY)
+        log = read_json_tree(spark, log_root, schemas.LOG_FIELDS).persist(StorageLevel.DISK_ONLY)
+        try:
+            return store_lake_star(log, catalog, out)
+        finally:
+            catalog.unpersist()
+            log.unpersist()
+    catalog, log = read_song_files(spark, song_root), read_log_files(spark, log_root)
     if variant == "rowstore":
         return store_rowstore_star(log, catalog, out)
     if variant == "warehouse":

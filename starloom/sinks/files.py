@@ -34,6 +34,19 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
          .partitionBy(*partition_by).parquet(path))
 
 
+def merge_small_files(spark: SparkSession, path: str, target: str, file_bytes: int = 128 << 20) -> None:
+    """Copy a Parquet folder that many small appends have filled into files of about ``file_bytes``.
+
+    Each task reads small files up to that size and writes their rows as one
+    file, so nothing is shuffled. ``path`` stays as it is; readers move on to
+    ``target`` once it is complete.
+    """
+    packed = {"spark.sql.files.maxPartitionBytes": str(file_bytes), "spark.sql.files.openCostInBytes": "0",
+              "spark.sql.files.minPartitionNum": "1"}
+    with session_conf(spark, packed):
+        spark.read.parquet(path).write.mode("overwrite").parquet(target)
+
+
 def write_csv_quoted(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Write CSV with a header and every field quoted, inner quotes doubled, values untrimmed.
 

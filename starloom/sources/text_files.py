@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from starloom.session import path_exists
 
 # CSV dialect of the daily event files: comma separated, double-quoted fields,
 # a doubled quote inside a quoted field stands for one quote, no trimming.
@@ -96,11 +99,27 @@ def read_json_glob(spark: SparkSession, pattern: str, schema: StructType | None
     return reader.json(pattern)
 
 
-def read_json_prefixes(spark: SparkSession, prefixes: Sequence[str], schema: StructType
-                       ) -> DataFrame:
-    """Load several folders (for example one per leading letter) in a single read."""
-    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.json").json(list(prefixes)))
+def stage_prefixes(spark: SparkSession, prefixes: dict[str, str], schema: StructType, target: str, at_once: int = 8,
+                   at_most: int | None = None) -> DataFrame:
+    """Load JSON files from many folders into one staging table, a few folders at a time; returns the table.
+
+    ``prefixes`` names each folder's path. The rows of a folder become the
+    partition of its name, and the folder is then recorded as finished. A load
+    that stopped goes on with the folders that aren't, and replaces what it had
+    written of them, so each line ends in the table once. ``at_most`` stops after
+    so many folders.
+    """
+    record = f"{target}_finished"
+    finished = {r["prefix"] for r in spark.read.parquet(record).collect()} if path_exists(spark, record) else set()
+    waiting = [name for name in sorted(prefixes) if name not in finished][:at_most]
+    for first in range(0, len(waiting), at_once):
+        names = waiting[first:first + at_once]
+        loads = [read_json_tree(spark, prefixes[name], schema).drop("_file").withColumn("prefix", F.lit(name)) for name in names]
+        (reduce(DataFrame.unionByName, loads).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("prefix").parquet(target))
+        spark.createDataFrame([(name,) for name in names], "prefix string").coalesce(1).write.mode("append").parquet(record)
+    stored = StructType([*schema.fields, StructField("prefix", StringType())])
+    return spark.read.schema(stored).parquet(target)
 
 
 def period_folder(template: str, run_date: str) -> str:

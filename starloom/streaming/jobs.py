@@ -43,14 +43,15 @@ def stage_log(spark: SparkSession, source: str, out: str, fmt: str = "parquet",
 
 def maintain_session_items(spark: SparkSession, source: str, out: str,
                            pattern: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           compacted_after: int = COMPACTED_AFTER) -> DataFrame:
     """Keep the (session, item) query table current as daily event files land.
 
     Each batch parses its lines, keeps rows with an artist, reduces them to
     the latest row per key and stores that as the batch's change set.  The
     table is every key's latest change, by (file name, line number), so the
     result does not depend on how files were split into batches.  Once
-    ``COMPACTED_AFTER`` batches have gathered, they are compacted.
+    ``compacted_after`` batches have gathered, they are compacted.
     """
     stream = file_stream(spark, source, schemas.RAW_TABLES["event_csv_lines"],
                          pattern=pattern, max_files_per_trigger=max_files_per_trigger)
@@ -63,7 +64,7 @@ def maintain_session_items(spark: SparkSession, source: str, out: str,
         write_batch_partition(latest, changes, batch_id)
 
     run_batches(stream, upsert, f"{out}/_checkpoints/session_items")
-    compact_changes(spark, changes, SESSION_KEY, events.ORDER, COMPACTED_AFTER)
+    compact_changes(spark, changes, SESSION_KEY, events.ORDER, compacted_after)
     return session_items_table(spark, changes)
 
 

@@ -102,17 +102,43 @@ def test_headerless_and_delimited(spark):
     assert tuple(ports[0]) == (" ABC ", " Somewhere, XX ")
 
 
-def test_period_and_prefixes(spark, small_dir):
+def test_period_folder(spark, small_dir):
     root = tempfile.mkdtemp(prefix="files-")
     write_json_tree(table_dicts(small_dir, "listen_events"), root, music.LOG_COLUMNS)
     month = text_files.read_json_period(spark, root, "log_data/{year}/{month}", "2018-12-15",
                                         schemas.LOG_FIELDS)
     want = duck(small_dir).execute(music.MONTHLY_EVENT_STAGING_SQL).fetchall()
     assert month.count() == len(want)
-    both = text_files.read_json_prefixes(spark, [f"{root}/log_data/2018/11",
-                                                 f"{root}/log_data/2018/12"], schemas.LOG_FIELDS)
-    assert both.count() == duck(small_dir).execute(
-        "SELECT count(*) FROM listen_events WHERE file_path LIKE 'log_data/2018/%'").fetchone()[0]
+
+
+def test_prefixes_are_loaded_once(spark, small_dir):
+    root, target = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="staged-") + "/songs"
+    write_json_tree(table_dicts(small_dir, "song_records"), root, schemas.SONG_FIELDS.fieldNames())
+    prefixes = {name: f"{root}/song_data/{name}" for name in sorted(os.listdir(f"{root}/song_data"))[:7]}
+    half = text_files.stage_prefixes(spark, prefixes, schemas.SONG_FIELDS, target, at_once=2, at_most=3)
+    assert {r[0] for r in half.select("prefix").distinct().collect()} == set(list(prefixes)[:3])
+    kept = {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in half.inputFiles()}
+    # The load stopped after writing the fourth folder but before recording it.
+    fourth = list(prefixes)[3]
+    spark.read.parquet(target).limit(2).drop("prefix").write.parquet(f"{target}/prefix={fourth}")
+    whole = text_files.stage_prefixes(spark, prefixes, schemas.SONG_FIELDS, target, at_once=2)
+    want = [r for name in prefixes for r in duck(small_dir).execute(
+        f"SELECT * EXCLUDE (file_path, line_no) FROM song_records WHERE file_path LIKE 'song_data/{name}/%'").fetchall()]
+    assert norm_rows(map(tuple, whole.drop("prefix").collect())) == norm_rows(want)
+    assert {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in kept} == kept
+
+
+def test_small_files_are_merged(spark):
+    root = tempfile.mkdtemp(prefix="small-")
+    for i in range(12):
+        files.write_parquet(spark.range(i * 500, i * 500 + 500).selectExpr("id", "sha2(CAST(id AS string), 256) AS s").coalesce(1), f"{root}/t", mode="append")
+    sizes = [os.path.getsize(f.removeprefix("file://")) for f in spark.read.parquet(f"{root}/t").inputFiles()]
+    files.merge_small_files(spark, f"{root}/t", f"{root}/merged", file_bytes=sum(sizes) // 3 + 1000)
+    merged = spark.read.parquet(f"{root}/merged")
+    assert len(sizes) == 12 and 3 <= len(merged.inputFiles()) <= 4
+    assert sorted(r[0] for r in merged.select("id").collect()) == list(range(6000))
+    files.merge_small_files(spark, f"{root}/t", f"{root}/merged")
+    assert len(spark.read.parquet(f"{root}/merged").inputFiles()) == 1
 
 
 def test_fact_and_dimension_loads(spark):

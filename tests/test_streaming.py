@@ -7,7 +7,7 @@ from sql_comparison import duck, norm_rows
 
 from starloom.plans import events, music
 from starloom.sources.tables import read_table
-from starloom.streaming import jobs
+from starloom.streaming import jobs, users
 from starloom.streaming.incremental import compact_changes, read_changes, write_batch_partition
 
 
@@ -58,7 +58,7 @@ def test_session_stream_matches_batch_table(spark, small_dir):
         norm_rows([tuple(r) for r in want.collect()])
 
 
-def test_compaction_keeps_the_rows(spark, small_dir, monkeypatch):
+def test_compaction_keeps_the_rows(spark, small_dir):
     landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="compacted-")
     lines, files = by_day(spark, small_dir, "event_csv_lines", "file_name")
     want = norm_rows([tuple(r) for r in events.session_tables_load(spark, small_dir).collect()])
@@ -66,9 +66,7 @@ def test_compaction_keeps_the_rows(spark, small_dir, monkeypatch):
     for i, f in enumerate(reversed(files)):
         land(spark, lines.where(lines.file_name == f), landing, f"part-{i:04d}.parquet")
         if i in (len(files) // 3, 2 * len(files) // 3):
-            monkeypatch.setattr(jobs, "COMPACTED_AFTER", 2)
-            jobs.maintain_session_items(spark, landing, out, pattern="*.parquet", max_files_per_trigger=3)
-    monkeypatch.setattr(jobs, "COMPACTED_AFTER", 1000)
+            jobs.maintain_session_items(spark, landing, out, pattern="*.parquet", max_files_per_trigger=3, compacted_after=2)
     before = jobs.maintain_session_items(spark, landing, out, pattern="*.parquet", max_files_per_trigger=3)
     changes = f"{out}/session_items_changes"
     assert norm_rows([tuple(r) for r in before.collect()]) == want
@@ -163,3 +161,16 @@ def test_failed_gate_leaves_stored_tables_unchanged(spark, small_dir):
         else:
             raise AssertionError("the gate let a NULL key through")
         assert {t: spark.read.parquet(f"{out}/{t}").count() for t in tables} == before
+
+
+def test_users_follow_their_inserts_over_restarts(spark, odd_dir):
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="users-")
+    log = read_table(spark, odd_dir, "listen_events").where("userId % 4 = 1 OR userId IS NULL")
+    bounds = ["", "log_data/2018/11/09", "log_data/2018/11/20", "log_data/2018/12/10", "z"]
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        land(spark, log.where((log.file_path >= low) & (log.file_path < high)), landing, f"part-{i}.parquet")
+        if i != 1:
+            got = users.follow_users(spark, landing, out, files_per_batch=1)
+    want = norm_rows(map(tuple, music.users_upserted_rows(log).collect()))
+    assert len(want) > 5 and norm_rows(map(tuple, got.collect())) == want
+    assert norm_rows(map(tuple, users.follow_users(spark, landing, out).collect())) == want
