@@ -65,7 +65,10 @@ RAW_TABLES: dict[str, StructType] = {
         "id string, symbol string, name string, current_price double, high_24h double, "
         "low_24h double, price_change_24h double, price_change_percentage_24h double, "
         "market_cap double, last_updated timestamp"),
+    "player_feed_lines": struct("file_name string, line_no int, line string"),
 }
+# A later delivery of log files has the columns of the log.
+RAW_TABLES["log_redelivery"] = RAW_TABLES["listen_events"]
 
 # Stored music star.
 SONGPLAYS_LAKE = struct(
