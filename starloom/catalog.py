@@ -12,7 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import events, immigration, inventory, listening, market, music, phone
+from starloom.plans import (
+    constraints, deliveries, events, immigration, inventory, listening, market, music, occupancy, phone, player_feeds, redelivery,
+)
 from starloom.streaming import jobs as incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,6 +52,14 @@ JOBS: dict[str, Job] = {
     "user_level_periods": listening.user_level_periods,
     "listener_retention": listening.listener_retention,
     "songs_heard_together": listening.songs_heard_together,
+    "song_suggestions": listening.song_suggestions,
+    "keyed_delivery_ledger": deliveries.keyed_delivery_ledger,
+    "log_redelivery_changes": redelivery.log_redelivery_changes,
+    "corrected_hours_rerun": redelivery.corrected_hours_rerun,
+    "warehouse_constraint_check": constraints.warehouse_constraint_check,
+    # event files of other players
+    "player_feed_load": player_feeds.player_feed_load,
+    "player_feed_schema": player_feeds.player_feed_schema,
     # wide-row event tables
     "event_csv_typed": events.event_csv_typed,
     "event_csv_consolidate": events.event_csv_consolidate,
@@ -62,6 +72,7 @@ JOBS: dict[str, Job] = {
     "immigration_star_load": immigration.immigration_star_load,
     "lookup_tables_load": immigration.lookup_tables_load,
     "visitor_dimension": immigration.visitor_dimension,
+    "visitors_present_by_day": occupancy.visitors_present_by_day,
     "visa_dimension": immigration.visa_dimension,
     "arrival_status_dimension": immigration.arrival_status_dimension,
     "departure_status_dimension": immigration.departure_status_dimension,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import epoch_ms_to_timestamp
 from starloom.plans.music import KEY, play_key, plays, song_key
-from starloom.session import use_utc
+from starloom.session import use_utc, work_dir
+from starloom.sinks.files import write_parquet
 from starloom.sources.tables import read_table
 
 
@@ -60,19 +61,26 @@ def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         listeners.alias("listeners"), (listeners / F.col("cohort_size")).alias("retention"))
 
 
-def songs_heard_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """For each catalog song, the ``k`` songs played in the most sessions that also played it.
+def catalog_plays(log: DataFrame, catalog: DataFrame, out: str, *columns: str) -> DataFrame:
+    """Distinct ``columns`` of the plays with the ``song_id`` of the catalog song that they match.
 
     Plays find songs by normalised artist and title and exact duration;
-    re-releases count as the song with the smallest id. Each pair is counted
-    once and then ranked from both sides. The work grows with the square of
-    the different songs of a session.
+    re-releases count as the song with the smallest id. The songs' keys are stored
+    under ``out`` first: a join with a stored table can split a very popular song.
+    """
+    write_parquet(catalog.select(*song_key("normalized"), "song_id").dropna().groupBy(*KEY).agg(F.min("song_id").alias("song_id")), f"{out}/song_keys")
+    songs = catalog.sparkSession.read.parquet(f"{out}/song_keys")
+    # One row for each combination goes into the join, however often it was played.
+    heard = plays(log).select(*play_key("normalized"), *columns).dropna().distinct()
+    return heard.join(songs, KEY).select(*columns, "song_id").distinct()
+
+
+def neighbours(heard: DataFrame, k: int) -> DataFrame:
+    """For each song of ``heard(sessionId, song_id)``, the ``k`` songs that share most sessions with it.
+
+    Each pair is counted once and then ranked from both sides. The work grows
+    with the square of the different songs of a session.
     """
-    log, catalog = _log(spark, tables_dir), read_table(spark, tables_dir, "song_records")
-    songs = catalog.select(*song_key("normalized"), "song_id").dropna().groupBy(*KEY).agg(F.min("song_id").alias("song_id"))
-    # One row per session and song key goes into the join, however often it was played.
-    heard = (plays(log).select(*play_key("normalized"), "sessionId").dropna().distinct()
-             .join(songs, KEY).select("sessionId", "song_id").distinct())
     pairs = (heard.join(heard.withColumnRenamed("song_id", "other_song_id"), "sessionId")
              .where("song_id < other_song_id").groupBy("song_id", "other_song_id").agg(F.count("*").alias("sessions")))
     both = pairs.select(F.explode(F.array(
@@ -83,6 +91,30 @@ def songs_heard_together(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return both.withColumn("rank", rank).where(F.col("rank") <= k).select("song_id", "rank", "other_song_id", "sessions")
 
 
+def songs_heard_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each catalog song, the ``k`` songs played in the most sessions that also played it."""
+    log, catalog = _log(spark, tables_dir), read_table(spark, tables_dir, "song_records")
+    return neighbours(catalog_plays(log, catalog, work_dir(spark, "heard_together", tables_dir), "sessionId"), k)
+
+
+def song_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each user, the ``k`` songs they haven't played that share most sessions with songs they have.
+
+    A song scores the sessions that it shares with each song of the user that
+    has it among its ``k`` neighbours. Plays and neighbours are stored first,
+    so that the joins can split a song that very many users played.
+    """
+    log, catalog = _log(spark, tables_dir), read_table(spark, tables_dir, "song_records")
+    out = work_dir(spark, "song_suggestions", tables_dir)
+    write_parquet(catalog_plays(log, catalog, out, "sessionId", "userId"), f"{out}/user_plays")
+    write_parquet(neighbours(catalog_plays(log, catalog, out, "sessionId"), k), f"{out}/neighbours")
+    played = spark.read.parquet(f"{out}/user_plays").select(F.col("userId").alias("user_id"), "song_id").distinct()
+    scored = (played.join(spark.read.parquet(f"{out}/neighbours"), "song_id").groupBy("user_id", F.col("other_song_id").alias("song_id"))
+              .agg(F.sum("sessions").alias("score")).join(played, ["user_id", "song_id"], "left_anti"))
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "song_id", "score")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what each query returns.
 
@@ -119,3 +151,13 @@ SELECT song_id, CAST(row_number() OVER (PARTITION BY song_id ORDER BY sessions D
        other_song_id, sessions
 FROM c QUALIFY rank <= 10
 """
+
+SONG_SUGGESTIONS_SQL = f"""
+WITH near AS ({SONGS_HEARD_TOGETHER_SQL}),
+s AS (SELECT upper(trim(artist_name)) AS a, upper(trim(title)) AS t, duration AS d, min(song_id) AS song_id FROM song_records GROUP BY ALL),
+p AS (SELECT DISTINCT userId AS user_id, song_id FROM listen_events JOIN s ON upper(trim(artist)) = a AND upper(trim(song)) = t AND length = d
+      WHERE page = 'NextSong' AND userId IS NOT NULL),
+c AS (SELECT user_id, other_song_id AS song_id, CAST(sum(sessions) AS BIGINT) AS score FROM p JOIN near USING (song_id) GROUP BY ALL)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, song_id) AS INT) AS rank, song_id, score
+FROM c ANTI JOIN p USING (user_id, song_id) QUALIFY rank <= 10
+"""

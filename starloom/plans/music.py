@@ -210,20 +210,21 @@ def warehouse_songplays(staged_log: DataFrame, staged_songs: DataFrame) -> DataF
                          F.col("userAgent").alias("user_agent"))
 
 
-def rowstore_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Exactly one row per play, ids looked up in the first-seen song and artist tables.
+def song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """One pair of song and artist id for each title, duration and stored artist name."""
+    named = songs.join(artists.select("artist_id", "artist_name"), "artist_id", "inner").select(
+        F.col("artist_name").alias("_k_artist"), F.col("title").alias("_k_title"),
+        F.col("duration").alias("_k_duration"), "song_id", "artist_id")
+    return named.groupBy(*KEY).agg(F.min_by(F.struct("song_id", "artist_id"), F.col("song_id")).alias("_ids"))
 
-    The lookup (title, duration, stored artist name) is reduced to one pair of
-    ids per key before a left join, so the join never multiplies plays.
-    Plays are numbered 1, 2, … in (file, line) order.
+
+def rowstore_songplays(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Exactly one row per play, ids taken from :func:`song_lookup`.
+
+    The lookup has one row per key, so the join never multiplies plays. It
+    should be a stored table: the join can then split a song that holds much of
+    the plays. Plays are numbered 1, 2, … in (file, line) order.
     """
-    songs = songs_first_seen_rows(catalog)
-    artists = artists_first_seen_rows(catalog).select("artist_id", "artist_name")
-    lookup = (songs.join(artists, "artist_id", "inner")
-              .select(F.col("artist_name").alias("_k_artist"), F.col("title").alias("_k_title"),
-                      F.col("duration").alias("_k_duration"), "song_id", "artist_id"))
-    lookup = lookup.groupBy(*KEY).agg(F.min_by(F.struct("song_id", "artist_id"),
-                                               F.col("song_id")).alias("_ids"))
     rows = plays(log).select(*play_key("exact"), *FILE_ORDER,
                              *[s for s, _ in PLAY_ATTRIBUTES])
     joined = rows.join(lookup, KEY, "left")
@@ -398,7 +399,9 @@ def store_rowstore_star(log: DataFrame, catalog: DataFrame, out: str) -> dict[st
     write_parquet(artists_first_seen_rows(catalog), paths["artists"])
     write_parquet(users_upserted_rows(log), paths["users"])
     write_parquet(time_rows(plays(log), "millis"), paths["time"])
-    write_parquet(rowstore_songplays(log, catalog), paths["songplays"])
+    read = log.sparkSession.read
+    write_parquet(song_lookup(read.parquet(paths["songs"]), read.parquet(paths["artists"])), f"{out}/song_lookup")
+    write_parquet(rowstore_songplays(log, read.parquet(f"{out}/song_lookup")), paths["songplays"])
     return paths
 
 

@@ -1,16 +1,42 @@
-"""Level periods, retention and songs heard together against their SQL."""
+"""Level periods, retention, songs heard together, suggestions and visitors present against their SQL."""
+
+import tempfile
 
 import pytest
 from sql_comparison import assert_matches_sql
 
-from starloom.plans import listening
+from starloom.plans import listening, music, occupancy
+from starloom.session import session_conf
 
 
 @pytest.mark.parametrize("query, sql", [
     (listening.user_level_periods, listening.USER_LEVEL_PERIODS_SQL),
     (listening.listener_retention, listening.LISTENER_RETENTION_SQL),
-    (listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL)])
+    (listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL),
+    (listening.song_suggestions, listening.SONG_SUGGESTIONS_SQL),
+    (occupancy.visitors_present_by_day, occupancy.VISITORS_PRESENT_BY_DAY_SQL)])
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, tables, query, sql):
     tables_dir = request.getfixturevalue(tables)
     assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
+
+
+def test_plays_of_one_song_are_split(spark):
+    """Nine of ten plays name one song."""
+    out = tempfile.mkdtemp(prefix="popular-")
+    log = spark.range(60_000).selectExpr("'NextSong' AS page", "'A' AS artist", "IF(id % 10 = 0, CAST(id AS string), 'hit') AS song", "1.5D AS length",
+                                         "'f' AS file_path", "CAST(id AS int) AS line_no", "id AS userId", "'free' AS level", "id AS sessionId",
+                                         "sha2(CAST(id AS string), 256) AS location", "'x' AS userAgent")
+    log.write.parquet(f"{out}/log")
+    songs = spark.range(60_000).selectExpr("concat('S', id) AS song_id", "IF(id = 1, 'hit', CAST(id AS string)) AS title", "'a' AS artist_id", "1.5D AS duration")
+    artists = spark.createDataFrame([("a", "A")], "artist_id string, artist_name string")
+    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_conf(spark, small):
+        music.song_lookup(songs, artists).write.parquet(f"{out}/lookup")
+        plays = spark.read.parquet(f"{out}/log").repartition(20)
+        found = music.rowstore_songplays(plays, spark.read.parquet(f"{out}/lookup"))
+        assert found.where("song_id IS NULL").count() == 0
+        found.collect()
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
