@@ -11,7 +11,7 @@ from starloom.llm import blocks, url_rules
 from starloom.llm.blocks import usable_vectors
 from starloom.llm.chat import format_conversations, formatted_text, read_turns, text_part
 from starloom.llm.hamming import SegmentTables, nearest_codes, sign_code
-from starloom.llm.permutation import nearest_vectors
+from starloom.llm.permutation import PivotFiles, nearest_vectors
 from starloom.session import session_conf
 
 URLS = [
@@ -170,3 +170,17 @@ def test_attachments_leave_placeholders_in_order(spark):
     row = format_conversations(turns).select(formatted_text(F.col("segments")).alias("text"), "attachments").first()
     assert row["text"] == "<|im_start|>user\nlook\n<|image|>\n<|audio|>\n<\\|image|><|im_end|>\n"
     assert [tuple(a) for a in row["attachments"]] == [("image", "a.png", 512), ("audio", "b.wav", 25)]
+
+
+@pytest.mark.parametrize("centres", [1, 3, 5, 50])
+def test_pivot_files_find_neighbours_in_clusters(centres):
+    chosen = np.random.default_rng(centres)
+    vectors = 3 * chosen.normal(size=(centres, 32))[chosen.integers(0, centres, 12_000)] + chosen.normal(size=(12_000, 32))
+    files = PivotFiles(vectors, vectors[:128])
+    found = 0
+    for query, named in zip(vectors[:30], files.nearest_pivots(vectors[:30]), strict=True):
+        near, distances = files.search(query, named, 10)
+        exact = np.sqrt(((vectors - query) ** 2).sum(axis=1))
+        assert np.array_equal(distances, exact[near])
+        found += len(set(near) & set(np.argsort(exact)[:10]))
+    assert found >= 0.9 * 300
