@@ -7,6 +7,8 @@ stored paid user into a free one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,9 @@ def offered_inserts(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
 def load_deliveries(spark: SparkSession, log: DataFrame, catalog: DataFrame, out: str, at_most: int | None = None) -> DataFrame:
     """Load all deliveries that aren't finished yet, in turn, into the tables under ``out``; returns the ledger.
 
-    Song folders come first, and folders are taken in the order of their files.
+    Song folders come first, and folders are taken in the order of their files;
+    those that are new in a later run come after all earlier ones. A folder counts
+    as delivered whole, so files added to a finished one aren't loaded.
     ``at_most`` stops after so many deliveries; the next run goes on from there.
     The ledger has a row for each delivery and table with any insert: how many it
     ``offered``, which of them were ``inserted``, ``changed`` a stored row or were
@@ -58,18 +62,31 @@ def load_deliveries(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
     # One row for each folder and table; it bounds what is collected.
     contents = [(r["folder"], name, r["buckets"], r["n"]) for name, inserts in offered.items() for r in inserts.groupBy("folder").agg(
         F.collect_set("bucket").alias("buckets"), F.count("*").alias("n")).collect()]
-    folders = sorted({c[0] for c in contents}, key=lambda f: (not f.startswith("song_data/"), f + "/"))
+    # Folders keep the number that they were given first, also when others come in between later.
+    planned = f"{out}/planned"
+    numbers = {r["folder"]: r["delivery"] for r in spark.read.parquet(planned).collect()} if path_exists(spark, planned) else {}
+    new = sorted({c[0] for c in contents} - set(numbers), key=lambda f: (not f.startswith("song_data/"), f + "/"))
+    if new:
+        new = [(len(numbers) + i, folder) for i, folder in enumerate(new)]
+        spark.createDataFrame(new, "delivery int, folder string").coalesce(1).write.mode("append").parquet(planned)
+        numbers |= {folder: delivery for delivery, folder in new}
+    folders = {delivery: folder for folder, delivery in numbers.items()}
     finished = f"{out}/finished"
     done = {r["delivery"] for r in spark.read.parquet(finished).collect()} if path_exists(spark, finished) else set()
-    for delivery in [d for d in range(len(folders)) if d not in done][:at_most]:
-        for folder, name, touched, _ in contents:
-            if folder == folders[delivery]:
-                key, schema = TABLES[name]
-                load_delivery(offered[name].where(F.col("folder") == folder).drop("folder", "bucket"), f"{out}/{name}", schema, [key],
-                              FILE_ORDER, delivery, PAID_TURNS_FREE if name == "users" else None, touched)
+
+    def load(name: str, touched: list[int]) -> None:
+        key, schema = TABLES[name]
+        load_delivery(offered[name].where(F.col("folder") == folders[delivery]).drop("folder", "bucket"), f"{out}/{name}", schema, [key],
+                      FILE_ORDER, delivery, PAID_TURNS_FREE if name == "users" else None, touched)
+
+    for delivery in sorted(folders.keys() - done)[:at_most]:
+        # The tables of a delivery don't depend on each other.
+        with ThreadPoolExecutor() as tables:
+            for loaded in [tables.submit(load, name, touched) for folder, name, touched, _ in contents if folder == folders[delivery]]:
+                loaded.result()
         spark.createDataFrame([(delivery,)], "delivery int").coalesce(1).write.mode("append").parquet(finished)
         done.add(delivery)
-    return _ledger(spark, out, [(folders.index(f), f, name, n) for f, name, _, n in contents if folders.index(f) in done])
+    return _ledger(spark, out, [(numbers[f], f, name, n) for f, name, _, n in contents if numbers[f] in done])
 
 
 def _ledger(spark: SparkSession, out: str, offered: list[tuple]) -> DataFrame:

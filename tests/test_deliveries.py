@@ -53,11 +53,14 @@ def test_stopped_load_goes_on(spark, small_dir):
     out = tempfile.mkdtemp(prefix="deliveries-")
     log, catalog = read_table(spark, small_dir, "listen_events"), read_table(spark, small_dir, "song_records")
     log, catalog = log.where("file_path < 'log_data/2018/12/05'"), catalog.where("file_path < 'song_data/E'")
-    started = deliveries.load_deliveries(spark, log, catalog, out, at_most=2)
+    # A folder that sorts before the others arrives later.
+    late = catalog.where("file_path LIKE 'song_data/A/%'")
+    started = deliveries.load_deliveries(spark, log, catalog.where("file_path NOT LIKE 'song_data/A/%'"), out, at_most=2)
+    assert late.count() > 0
     assert started.select("delivery").distinct().count() == 2
     before = files(out)
     # The third delivery stops between its two tables, and is then loaded again.
-    rows = spark.read.parquet(f"{out}/offered/songs").where("folder = 'song_data/C'").drop("folder", "bucket")
+    rows = spark.read.parquet(f"{out}/offered/songs").where("folder = 'song_data/2'").drop("folder", "bucket")
     load_delivery(rows, f"{out}/songs", deliveries.TABLES["songs"][1], ["song_id"], ["file_path", "line_no"], 2)
     ledger = deliveries.load_deliveries(spark, log, catalog, out).collect()
     after = files(out)
