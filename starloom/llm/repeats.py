@@ -6,7 +6,8 @@ doubles the length level by level. On the first level each window stands for
 itself by one half as long sequence, the one of its sequences with the smallest
 hash: equal windows choose equal ones, and neighbouring windows mostly share
 theirs. Only windows whose sequence occurs in two documents are extended to
-twice the length, until the length is that of the window itself.
+twice the length, until no window is left or the length is that of the window
+itself.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from starloom.llm.tokens import small_batches
 
 WINDOW_WORDS = 50
 #: Shorter sequences repeat by chance too often to be worth a level.
-SHORTEST_LEVEL = 16
+SHORTEST_LEVEL = 12
 REMEMBERED_WORDS = 100_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -109,7 +110,9 @@ def _first_level(docs: DataFrame, length: int, window: int) -> DataFrame:
 def _next_level(found: DataFrame, before: int, length: int, window: int) -> DataFrame:
     """Keys of the windows whose key on the level before is among the document's ``keys``.
 
-    That earlier key goes along as a second check on equal hashes.
+    That earlier key goes along as a second check on equal hashes. Neighbouring
+    windows with equal keys give one row, except on the last level, where every
+    window has its own ``start``.
     """
     kind = found.schema["doc_id"].dataType.simpleString()
 
@@ -120,9 +123,13 @@ def _next_level(found: DataFrame, before: int, length: int, window: int) -> Data
                 words = word_hashes(text.as_py())
                 earlier = window_keys(words, before, window)
                 start = np.flatnonzero(np.isin(earlier, known.values.to_numpy().view(np.uint64)))
+                key, check = window_keys(words, length, window)[start], earlier[start]
+                if length < window:
+                    new = np.concatenate(([True], (key[1:] != key[:-1]) | (check[1:] != check[:-1])))[:len(key)]
+                    start, key, check = start[new], key[new], check[new]
                 starts.append(start.astype(np.int32))
-                keys.append(window_keys(words, length, window)[start].view(np.int64))
-                checks.append(earlier[start].astype(np.uint32).view(np.int32))
+                keys.append(key.view(np.int64))
+                checks.append(check.astype(np.uint32).view(np.int32))
             row = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
@@ -145,21 +152,24 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     lengths = level_lengths(window)
     scanned = stored(_first_level(docs, lengths[0], window), "windows")
     # Of copies of a whole document, only the first can be the first to hold a window.
-    firsts = scanned.groupBy("words").agg(F.min("doc_id").alias("first_id"))
-    placed = scanned.join(firsts, "words")
-    copies = placed.where("doc_id > first_id").select(
+    # What is aggregated here and below is stored, so that joins can split a frequent key.
+    firsts = stored(scanned.groupBy("words").agg(F.min("doc_id").alias("first_id")), "firsts")
+    copies = scanned.select("doc_id", "part", "words").join(firsts, "words").where("doc_id > first_id").select(
         "doc_id", "part", F.lit(None).cast("array<int>").alias("starts")).distinct()
-    rows = placed.where("doc_id = first_id").select(
+    rows = scanned.join(firsts.withColumnRenamed("first_id", "doc_id"), ["words", "doc_id"], "left_semi").select(
         "doc_id", "part", F.lit(0).alias("start"), F.explode("keys").alias("key"), F.lit(0).alias("check"))
 
     def shared(rows: DataFrame) -> DataFrame:
-        """Keys found in two documents, with the first. They are stored so that the join can split a frequent one."""
+        """Keys found in two documents, with the first."""
         found = rows.groupBy("key", "check").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         return stored(found.where("low < high").drop("high"), "shared")
 
     for before, length in zip(lengths, lengths[1:], strict=False):
-        candidates = (rows.join(shared(rows), ["key", "check"])
-                      .groupBy("doc_id", "part").agg(F.collect_set("key").alias("keys")))
+        surviving = shared(rows)
+        if surviving.isEmpty():
+            return copies
+        candidates = stored(rows.join(surviving, ["key", "check"])
+                            .groupBy("doc_id", "part").agg(F.collect_set("key").alias("keys")), "candidates")
         rows = stored(_next_level(docs.join(candidates, ["doc_id", "part"]), before, length, window), "windows")
     later = (rows.join(shared(rows), ["key", "check"]).where("doc_id > low")
              .groupBy("doc_id", "part").agg(F.collect_set("start").alias("starts")))

@@ -277,7 +277,8 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     roots = connected_components(fingerprint_links(distinct.select("print"), max_bits))
     member = distinct.join(roots, distinct["print"] == roots["node"], "left").select(
         "print", "doc_id", F.coalesce("root", "print").alias("root"))
-    names = member.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that the join can split a large group.
+    names = stored(member.groupBy("root").agg(F.min("doc_id").alias("component_id")), "names")
     return member.select("print", "root").join(names, "root").select("print", "root", "component_id")
 
 
