@@ -127,11 +127,13 @@ def distribute_rules(rules: DataFrame) -> tuple[list[str], list[int], int]:
 
 def _candidates(host: str, path: str, lengths: list[int], longest_host: int) -> Iterator[str]:
     """Rules that would fit a URL."""
+    if len(host) > longest_host:
+        # The longest end of the host that a rule could name.
+        host = host[-longest_host - 1:].partition(".")[2]
     while host:
-        if len(host) <= longest_host:
-            for length in lengths:
-                if length <= len(path):
-                    yield host + path[:length]
+        for length in lengths:
+            if length <= len(path):
+                yield host + path[:length]
         host = host.partition(".")[2]
 
 

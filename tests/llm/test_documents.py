@@ -102,6 +102,19 @@ def test_packed_pieces_hold_every_id_once(documents, tokenizer):
     assert pack_documents(documents.limit(0)).count() == 0
 
 
+def test_steps_cost_the_same(documents):
+    rows = pack_documents(documents.coalesce(1), context_sizes=(256, 64), step_tokens=1024).collect()
+    steps, sizes = defaultdict(set), {r["sequence_id"]: r["context_size"] for r in rows}
+    for r in rows:
+        steps[r["step_id"]].add(r["sequence_id"])
+    unfilled = Counter()
+    for own in steps.values():
+        (size,) = {sizes[s] for s in own}
+        assert len(own) * size <= 1024
+        unfilled[size] += len(own) * size < 1024
+    assert len(steps) > 10 and max(unfilled.values()) <= 1
+
+
 def simhash_of(text):
     w = split(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not w:
@@ -189,6 +202,25 @@ def test_quality_is_learnt_without_labels(spark, documents):
     assert score_quality(documents.limit(0)).count() == 0
 
 
+def test_labellers_agree_as_calculated_document_by_document():
+    """Expectation-maximisation over single documents, with a made-up document for each vote."""
+    chosen = random.Random(9)
+    docs = [tuple(chosen.choices((quality.BAD, quality.UNSURE, quality.GOOD), (1, 2, 5), k=3)) for _ in range(200)]
+    chance = [0.1 if quality.BAD in own else 0.9 for own in docs]
+    for _ in range(20):
+        likely = []
+        for shares in (chance, [1 - c for c in chance]):
+            habits = [{v: 1 + sum(s for s, own in zip(shares, docs, strict=True) if own[k] == v)
+                       for v in (quality.BAD, quality.GOOD)} for k in range(3)]
+            likely.append([(1 + sum(shares)) * np.prod([habits[k][v] / sum(habits[k].values())
+                                                        for k, v in enumerate(own) if v != quality.UNSURE]) for own in docs])
+        chance = [good / (good + bad) for good, bad in zip(*likely, strict=True)]
+    counts = Counter(docs)
+    got = quality.agree(np.array(list(counts)), np.array(list(counts.values())), rounds=20)
+    want = dict(zip(docs, chance, strict=True))
+    assert got == pytest.approx([want[pattern] for pattern in counts])
+
+
 def test_words_are_judged_to_their_end(spark):
     """Made-up documents; the last two have no white space, and their first 64 letters look like a plain word."""
     rows = [(i, words(i, 60) if i % 5 else junk(words(i, 60), i // 5 % 4)) for i in range(400)]

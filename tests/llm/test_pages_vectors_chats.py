@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import blocks, url_rules
 from starloom.llm.blocks import usable_vectors
-from starloom.llm.chat import format_conversations, formatted_text, read_turns, text_part
+from starloom.llm.chat import conversation_digests, format_conversations, formatted_text, read_turns, text_part
 from starloom.llm.hamming import SegmentTables, nearest_codes, sign_code
 from starloom.llm.permutation import PivotFiles, nearest_vectors
 from starloom.session import session_conf
@@ -40,6 +44,28 @@ def test_longest_rule_decides(spark, monkeypatch):
     assert url_rules.judge_urls(pages, rules.limit(0)).where("verdict = 'allow'").count() == len(URLS)
 
 
+def judged_plainly(url):
+    """Host, path, rule and verdict of a URL, by trying every rule."""
+    found = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", url)
+    host, path = (re.sub("[A-Z]", lambda m: m[0].lower(), found[1]), found[2]) if found else ("", "")
+    fits = [(len(h + p), h + p, verdict) for h, p, verdict in url_rules.CRAWL_RULES
+            if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+
+def test_random_urls_against_every_rule(spark):
+    chosen = random.Random(8)
+    pieces = ["org", "com", "fr", "de", "es", "en", "example", "Example", "1", "/", "/", ".", ".", "?", "#", "://", "é", ""]
+    urls = ["".join(["http://"] * chosen.randint(0, 1) + chosen.choices(pieces, k=chosen.randint(0, 9))) for _ in range(3000)]
+    urls += [f"http://{start}{end}" for start in ("", "a.", "a.b.", "a", "a." * 50_000) for end in (
+        "example.org/es/1", "example.org/en/12", "org/", "com/de/", "com/fr/x", "com/d")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame(url_rules.CRAWL_RULES, "host string, path string, verdict string")
+    got = {r["page_id"]: tuple(r)[1:] for r in url_rules.judge_urls(pages, rules).collect()}
+    assert got == {i: judged_plainly(url) for i, url in enumerate(urls)}
+    assert len({row[2] for row in got.values()}) == 1 + len(url_rules.CRAWL_RULES)
+
+
 def test_equal_digests_are_told_apart(tmp_path, monkeypatch):
     monkeypatch.setattr(url_rules, "_digests", lambda rules: np.full(len(rules), 7, np.uint64))
     path = tmp_path / "rules"
@@ -163,6 +189,19 @@ def test_conversations_read_back(spark):
     assert format_conversations(turns.limit(0).withColumn("parts", text_part(F.col("text")))).count() == 0
 
 
+def test_loss_covers_what_assistants_say(spark):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    turns = spark.createDataFrame(TURNS, "conv_id long, turn int, role string, text string")
+    want = {}
+    for conv_id in (1, 2, None):
+        own = [(t[2] or "", t[3] or "") for t in TURNS if t[0] == conv_id]
+        loss = "".join(text for role, text in own if role == "assistant")
+        want[conv_id] = (len(own), digest("".join(f"{role}\n{text}\n" for role, text in own)), len(loss), digest(loss))
+    assert {r["conv_id"]: tuple(r)[1:5] for r in conversation_digests(turns).collect()} == want
+
+
 def test_attachments_leave_placeholders_in_order(spark):
     parts = [("text", "look", None, None), ("image", None, "a.png", 2), ("audio", None, "b.wav", None), ("text", "<|image|>", None, None)]
     turns = spark.createDataFrame([(1, 0, "user", parts)], "conv_id long, turn int, role string, "
