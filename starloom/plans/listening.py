@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,40 +63,81 @@ def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         listeners.alias("listeners"), (listeners / F.col("cohort_size")).alias("retention"))
 
 
-def catalog_plays(log: DataFrame, catalog: DataFrame, out: str, *columns: str) -> DataFrame:
-    """Distinct ``columns`` of the plays with the ``song_id`` of the catalog song that they match.
+# A group with more lists than this is counted by several tasks.
+LARGE_GROUP = 200_000
+# List entries for each counting task, so that its counts stay in memory.
+ENTRIES_PER_TASK = 2_000_000
+
+
+def catalog_plays(log: DataFrame, catalog: DataFrame, out: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct ``columns`` of the plays with the ``song_no`` of the catalog song that they match, and the songs' numbers.
 
     Plays find songs by normalised artist and title and exact duration;
-    re-releases count as the song with the smallest id. The songs' keys are stored
-    under ``out`` first: a join with a stored table can split a very popular song.
+    re-releases count as the song with the smallest id. Numbers are in the order
+    of the ids and take less room. All is stored under ``out``: a join with a
+    stored table can split a very popular song.
     """
-    write_parquet(catalog.select(*song_key("normalized"), "song_id").dropna().groupBy(*KEY).agg(F.min("song_id").alias("song_id")), f"{out}/song_keys")
-    songs = catalog.sparkSession.read.parquet(f"{out}/song_keys")
-    # One row for each combination goes into the join, however often it was played.
-    heard = plays(log).select(*play_key("normalized"), *columns).dropna().distinct()
-    return heard.join(songs, KEY).select(*columns, "song_id").distinct()
+    read = catalog.sparkSession.read
+    write_parquet(catalog.select("song_id").dropna().distinct().orderBy("song_id")
+                  .select("song_id", F.monotonically_increasing_id().alias("song_no")), f"{out}/song_numbers")
+    numbers = read.parquet(f"{out}/song_numbers")
+    write_parquet(catalog.select(*song_key("normalized"), "song_id").dropna().join(numbers, "song_id")
+                  .groupBy(*KEY).agg(F.min("song_no").alias("song_no")), f"{out}/song_keys")
+    heard = plays(log).select(*play_key("normalized"), *columns).dropna(subset=KEY)
+    write_parquet(heard.join(read.parquet(f"{out}/song_keys"), KEY).select(*columns, "song_no").distinct(), f"{out}/plays")
+    return read.parquet(f"{out}/plays"), numbers
+
+
+def best_of_lists(lists: DataFrame, group: str, unpack: Callable[[DataFrame], DataFrame], members: DataFrame, entries: int, k: int) -> DataFrame:
+    """For each ``group``, the ``k`` songs with the greatest sum of weights over its lists.
+
+    ``unpack`` turns lists into rows ``(group, other_no, weight)``; a weight of
+    NULL rules the song out for the group. ``members`` has a row for each list, and
+    ``entries`` is about the length of all lists. Lists go whole to the task that
+    counts their group, which moves far less than a row for each entry. The
+    entries of the few groups with very many lists are counted by several tasks.
+    """
+    large = members.groupBy(group).count().where(F.col("count") > LARGE_GROUP).select(group, F.lit(True).alias("large"))
+    marked = lists.join(F.broadcast(large), group, "left")
+
+    def best(rows: DataFrame) -> DataFrame:
+        sums = (unpack(rows).groupBy(group, "other_no")
+                .agg(F.sum("weight").alias("weight"), F.bool_or(F.isnull("weight")).alias("out")).where("NOT out"))
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("weight"), "other_no"))
+        return sums.select(group, rank.alias("rank"), "other_no", "weight").where(F.col("rank") <= k)
+
+    return best(marked.where("large IS NULL").repartition(counting_tasks(lists, entries), group)).unionByName(best(marked.where("large")))
+
+
+def counting_tasks(df: DataFrame, entries: int) -> int:
+    return max(df.sparkSession.sparkContext.defaultParallelism, entries // ENTRIES_PER_TASK + 1)
 
 
 def neighbours(heard: DataFrame, k: int) -> DataFrame:
-    """For each song of ``heard(sessionId, song_id)``, the ``k`` songs that share most sessions with it.
+    """For each song of the stored ``heard(sessionId, song_no)``, the ``k`` songs that share most sessions with it.
 
-    Each pair is counted once and then ranked from both sides. The work grows
-    with the square of the different songs of a session.
+    The work grows with the square of the different songs of a session.
     """
-    pairs = (heard.join(heard.withColumnRenamed("song_id", "other_song_id"), "sessionId")
-             .where("song_id < other_song_id").groupBy("song_id", "other_song_id").agg(F.count("*").alias("sessions")))
-    both = pairs.select(F.explode(F.array(
-        F.struct("song_id", "other_song_id", "sessions"),
-        F.struct(F.col("other_song_id").alias("song_id"), F.col("song_id").alias("other_song_id"), "sessions")))
-        .alias("pair")).select("pair.*")
-    rank = F.row_number().over(Window.partitionBy("song_id").orderBy(F.desc("sessions"), "other_song_id"))
-    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("song_id", "rank", "other_song_id", "sessions")
+    size = F.col("count")
+    pairs = heard.groupBy("sessionId").count().agg(F.sum(size * size)).first()[0] or 0
+    sessions = (heard.repartition(counting_tasks(heard, pairs // 8), "sessionId")
+                .groupBy("sessionId").agg(F.collect_list("song_no").alias("all_songs")))
+    lists = sessions.select(F.explode("all_songs").alias("song_no"), "all_songs")
+
+    def others(rows: DataFrame) -> DataFrame:
+        both = rows.select("song_no", F.explode("all_songs").alias("other_no"))
+        return both.where("other_no <> song_no").withColumn("weight", F.lit(1))
+
+    return best_of_lists(lists, "song_no", others, heard, pairs, k)
 
 
 def songs_heard_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each catalog song, the ``k`` songs played in the most sessions that also played it."""
     log, catalog = _log(spark, tables_dir), read_table(spark, tables_dir, "song_records")
-    return neighbours(catalog_plays(log, catalog, work_dir(spark, "heard_together", tables_dir), "sessionId"), k)
+    heard, numbers = catalog_plays(log, catalog, work_dir(spark, "heard_together", tables_dir), "sessionId")
+    others = numbers.select(F.col("song_id").alias("other_song_id"), F.col("song_no").alias("other_no"))
+    return (neighbours(heard, k).join(numbers, "song_no").join(others, "other_no")
+            .select("song_id", "rank", "other_song_id", F.col("weight").alias("sessions")))
 
 
 def song_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -106,13 +149,20 @@ def song_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     """
     log, catalog = _log(spark, tables_dir), read_table(spark, tables_dir, "song_records")
     out = work_dir(spark, "song_suggestions", tables_dir)
-    write_parquet(catalog_plays(log, catalog, out, "sessionId", "userId"), f"{out}/user_plays")
-    write_parquet(neighbours(catalog_plays(log, catalog, out, "sessionId"), k), f"{out}/neighbours")
-    played = spark.read.parquet(f"{out}/user_plays").select(F.col("userId").alias("user_id"), "song_id").distinct()
-    scored = (played.join(spark.read.parquet(f"{out}/neighbours"), "song_id").groupBy("user_id", F.col("other_song_id").alias("song_id"))
-              .agg(F.sum("sessions").alias("score")).join(played, ["user_id", "song_id"], "left_anti"))
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "song_id", "score")
+    played, numbers = catalog_plays(log, catalog, out, "sessionId", "userId")
+    write_parquet(played.select("sessionId", "song_no").distinct(), f"{out}/heard")
+    write_parquet(played.where("userId IS NOT NULL").select(F.col("userId").alias("user_id"), "song_no").distinct(), f"{out}/user_songs")
+    near = neighbours(spark.read.parquet(f"{out}/heard"), k).groupBy("song_no").agg(F.collect_list(F.struct("other_no", "weight")).alias("near"))
+    write_parquet(near, f"{out}/neighbours")
+    user_songs = spark.read.parquet(f"{out}/user_songs")
+    lists = user_songs.join(spark.read.parquet(f"{out}/neighbours"), "song_no", "left")
+
+    def unplayed(rows: DataFrame) -> DataFrame:
+        own = F.struct(F.col("song_no").alias("other_no"), F.lit(None).cast("bigint").alias("weight"))
+        return rows.select("user_id", F.inline(F.concat(F.array(own), F.coalesce("near", F.array().cast("array<struct<other_no: bigint, weight: bigint>>")))))
+
+    best = best_of_lists(lists, "user_id", unplayed, user_songs, user_songs.count() * (k + 1), k)
+    return best.join(numbers, F.col("other_no") == F.col("song_no")).select("user_id", "rank", "song_id", F.col("weight").alias("score"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,5 +1,6 @@
 """Level periods, retention, songs heard together, suggestions and visitors present against their SQL."""
 
+import re
 import tempfile
 
 import pytest
@@ -21,6 +22,23 @@ def test_matches_sql(spark, request, tables, query, sql):
     assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
 
 
+@pytest.mark.parametrize("query, sql", [(listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL)])
+def test_large_groups_are_counted_alike(spark, small_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(listening, "LARGE_GROUP", 3)
+    monkeypatch.setattr(listening, "ENTRIES_PER_TASK", 1000)
+    assert_matches_sql(query(spark, small_dir), sql, small_dir)
+
+
+def test_shared_sessions_move_as_lists(spark):
+    """Only the entries of large groups are dealt out one by one."""
+    out = tempfile.mkdtemp(prefix="sessions-")
+    spark.range(2000).selectExpr("id % 20 AS sessionId", "id AS song_no").write.parquet(f"{out}/heard")
+    found = listening.neighbours(spark.read.parquet(f"{out}/heard"), 10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(song_no#\w+, other_no#", plan)) == 1
+    assert found.count() == 20_000
+
+
 def test_plays_of_one_song_are_split(spark):
     """Nine of ten plays name one song."""
     out = tempfile.mkdtemp(prefix="popular-")
