@@ -22,7 +22,8 @@ def test_matches_sql(spark, request, tables, query, sql):
     assert_matches_sql(query(spark, tables_dir), sql, tables_dir)
 
 
-@pytest.mark.parametrize("query, sql", [(listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL)])
+@pytest.mark.parametrize("query, sql", [(listening.songs_heard_together, listening.SONGS_HEARD_TOGETHER_SQL),
+                                        (listening.song_suggestions, listening.SONG_SUGGESTIONS_SQL)])
 def test_large_groups_are_counted_alike(spark, small_dir, monkeypatch, query, sql):
     monkeypatch.setattr(listening, "LARGE_GROUP", 3)
     monkeypatch.setattr(listening, "ENTRIES_PER_TASK", 1000)
