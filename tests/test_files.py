@@ -128,6 +128,21 @@ def test_prefixes_are_loaded_once(spark, small_dir):
     assert {f: os.stat(f.removeprefix("file://")).st_mtime_ns for f in kept} == kept
 
 
+def test_large_trees_are_read_in_parts(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="tree-")
+    names = [f"{folder}/{n}.json" for folder in ("A/B", "A/C[1]", "A", "D", ".", "E/x.json") for n in range(5)]
+    for number, name in enumerate([*names, "_hidden/1.json", "D/2.txt"]):
+        os.makedirs(os.path.dirname(f"{root}/song_data/{name}"), exist_ok=True)
+        with open(f"{root}/song_data/{name}", "w", encoding="utf-8") as file:
+            file.write(f'{{"song_id": "S{number}"}}\n')
+    monkeypatch.setattr(text_files, "FILES_PER_READ", 6)
+    parts = list(text_files.tree_parts(spark, f"{root}/song_data"))
+    assert len(parts) >= 5
+    staged, files_read = music.stage_song_tree(spark, f"{root}/song_data", f"{root}/staged")
+    assert files_read == 30
+    assert sorted(r.song_id for r in staged.collect()) == sorted(f"S{n}" for n in range(30))
+
+
 def test_small_files_are_merged(spark):
     root = tempfile.mkdtemp(prefix="small-")
     for i in range(12):
