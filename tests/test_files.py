@@ -9,6 +9,7 @@ from sql_comparison import duck, norm_rows
 from starloom import schemas
 from starloom.functions.sql import register_sql_functions
 from starloom.plans import events, music
+from starloom.session import session_conf
 from starloom.sinks import files
 from starloom.sources import text_files
 from starloom.sources.tables import read_table
@@ -143,6 +144,16 @@ def test_large_trees_are_read_in_parts(spark, monkeypatch):
     assert sorted(r.song_id for r in staged.collect()) == sorted(f"S{n}" for n in range(30))
 
 
+def test_partitioned_tables_have_no_checksum_files(spark):
+    out = tempfile.mkdtemp(prefix="parts-")
+    # What a session does that wasn't set up by this library.
+    with session_conf(spark, {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem"}):
+        files.write_parquet(spark.range(20).selectExpr("id", "id % 5 AS k"), f"{out}/t", ["k"])
+    found = [name for _, _, names in os.walk(f"{out}/t") for name in names]
+    assert len([name for name in found if name.endswith(".parquet")]) == 5
+    assert not [name for name in found if name.endswith(".crc") and "part-" in name]
+
+
 def test_small_files_are_merged(spark):
     root = tempfile.mkdtemp(prefix="small-")
     for i in range(12):
