@@ -200,3 +200,30 @@ def test_json_paths_top_level_and_nested(spark):
     nested = text_files.read_json_by_paths(lines, [("a", "$.a"), ("n", "$.n"),
                                                    ("k", "$.o.k")], schema)
     assert [tuple(r) for r in nested.collect()] == [("x", 3, 1.5), (None, None, None)]
+
+
+def test_many_folders_have_the_layout_of_other_partitioned_tables(spark):
+    root = tempfile.mkdtemp(prefix="folders-")
+    # Made-up keys with characters that folder names escape.
+    keys = ["a", "A b", "x/y=z", "50%", "q\"'?*[]{^", "é ß", "", None, "tab\t"]
+    rows = [(i, k, 2000 + i % 2 if i % 3 else None, None if i % 5 == 0 else i / 2) for i in range(40) for k in keys]
+    table = spark.createDataFrame(rows, "id int, key string, year int, seconds double")
+    for _ in range(2):
+        files.write_many_folders(table, f"{root}/many", ["year", "key"])
+    files.write_parquet(table, f"{root}/plain", ["year", "key"])
+
+    def found(name):
+        stored = spark.read.parquet(f"{root}/{name}")
+        return stored.schema, sorted(map(repr, stored.collect())), {os.path.relpath(d, f"{root}/{name}") for d, _, _ in os.walk(f"{root}/{name}")}
+
+    assert found("many") == found("plain")
+    files.write_many_folders(table.limit(0), f"{root}/many", ["year", "key"])
+    assert os.listdir(f"{root}/many") == ["_SUCCESS"]
+
+
+def test_a_folder_over_many_batches_is_one_file(spark):
+    root = tempfile.mkdtemp(prefix="folders-")
+    with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        files.write_many_folders(spark.range(50).selectExpr("id", "id % 2 AS part"), root, ["part"])
+    assert [len(os.listdir(f"{root}/part={n}")) for n in range(2)] == [1, 1]
+    assert sorted(r.id for r in spark.read.parquet(root).collect()) == list(range(50))
