@@ -66,7 +66,9 @@ def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 # A group with more lists than this is counted by several tasks.
 LARGE_GROUP = 200_000
 # List entries for each counting task, so that its counts stay in memory.
-ENTRIES_PER_TASK = 2_000_000
+ENTRIES_PER_TASK = 500_000
+# So many of the songs with the most sessions are first compared with each other alone.
+FREQUENT_SONGS = 500
 
 
 def catalog_plays(log: DataFrame, catalog: DataFrame, out: str, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -113,22 +115,46 @@ def counting_tasks(df: DataFrame, entries: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, entries // ENTRIES_PER_TASK + 1)
 
 
+def frequent_neighbours(heard: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
+    """The ``k`` neighbours of those frequent songs that have them all among the other frequent songs, and these songs.
+
+    A song shares no more sessions with another than that one has. So where the
+    last of ``k`` frequent neighbours shares more than the least frequent of these
+    songs has, no song outside them can come before it. The result has at most
+    ``k * FREQUENT_SONGS`` rows and is computed at once.
+    """
+    most = heard.groupBy("song_no").count().orderBy(F.desc("count"), "song_no").limit(FREQUENT_SONGS).collect()
+    sessions = (heard.where(F.col("song_no").isin([song["song_no"] for song in most]))
+                .groupBy("sessionId").agg(F.collect_list("song_no").alias("all_songs")))
+    shared = (sessions.select("all_songs", F.explode("all_songs").alias("song_no"))
+              .select("song_no", F.explode("all_songs").alias("other_no")).where("other_no <> song_no")
+              .groupBy("song_no", "other_no").agg(F.count("*").alias("weight")))
+    rank = F.row_number().over(Window.partitionBy("song_no").orderBy(F.desc("weight"), "other_no"))
+    best = shared.select("song_no", rank.alias("rank"), "other_no", "weight").where(F.col("rank") <= k).toArrow()
+    complete = [row["song_no"] for row in best.to_pylist() if row["rank"] == k and row["weight"] > most[-1]["count"]]
+    return heard.sparkSession.createDataFrame(best).where(F.col("song_no").isin(complete)), complete
+
+
 def neighbours(heard: DataFrame, k: int) -> DataFrame:
     """For each song of the stored ``heard(sessionId, song_no)``, the ``k`` songs that share most sessions with it.
 
-    The work grows with the square of the different songs of a session.
+    The work grows with the square of the different songs of a session. The most
+    frequent songs, which are in a large part of all sessions, mostly have each
+    other as neighbours and then need no lists of the sessions' other songs.
     """
-    size = F.col("count")
-    pairs = heard.groupBy("sessionId").count().agg(F.sum(size * size)).first()[0] or 0
+    frequent, complete = frequent_neighbours(heard, k)
+    open_song = ~F.col("song_no").isin(complete)
+    pairs = (heard.groupBy("sessionId").agg((F.count("*") * F.count_if(open_song)).alias("pairs"))
+             .agg(F.sum("pairs")).first()[0] or 0)
     sessions = (heard.repartition(counting_tasks(heard, pairs // 8), "sessionId")
                 .groupBy("sessionId").agg(F.collect_list("song_no").alias("all_songs")))
-    lists = sessions.select(F.explode("all_songs").alias("song_no"), "all_songs")
+    lists = sessions.select(F.explode("all_songs").alias("song_no"), "all_songs").where(open_song)
 
     def others(rows: DataFrame) -> DataFrame:
         both = rows.select("song_no", F.explode("all_songs").alias("other_no"))
         return both.where("other_no <> song_no").withColumn("weight", F.lit(1))
 
-    return best_of_lists(lists, "song_no", others, heard, pairs, k)
+    return best_of_lists(lists, "song_no", others, heard.where(open_song), pairs, k).unionByName(frequent)
 
 
 def songs_heard_together(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

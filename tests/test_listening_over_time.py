@@ -40,6 +40,31 @@ def test_shared_sessions_move_as_lists(spark):
     assert found.count() == 20_000
 
 
+@pytest.mark.parametrize("frequent", [12, 40])
+def test_frequent_songs_have_the_same_neighbours(spark, small_dir, monkeypatch, frequent):
+    monkeypatch.setattr(listening, "FREQUENT_SONGS", frequent)
+    assert_matches_sql(listening.songs_heard_together(spark, small_dir), listening.SONGS_HEARD_TOGETHER_SQL, small_dir)
+
+
+def test_frequent_songs_need_no_lists(spark, monkeypatch):
+    """Twelve songs are in all of 300 sessions, and each session has one more of its own."""
+    monkeypatch.setattr(listening, "FREQUENT_SONGS", 20)
+    counted, count = [], listening.best_of_lists
+
+    def watched(lists, group, unpack, members, entries, k):
+        counted.append((lists.count(), entries))
+        return count(lists, group, unpack, members, entries, k)
+
+    monkeypatch.setattr(listening, "best_of_lists", watched)
+    out = tempfile.mkdtemp(prefix="frequent-")
+    spark.range(300 * 13).selectExpr("id DIV 13 AS sessionId", "IF(id % 13 = 12, id, id % 13) AS song_no").write.parquet(f"{out}/heard")
+    found = listening.neighbours(spark.read.parquet(f"{out}/heard"), 10)
+    assert counted == [(300, 300 * 13)]
+    assert found.count() == 312 * 10
+    assert [tuple(row) for row in found.where("song_no = 3").orderBy("rank").collect()] == [
+        (3, rank, other, 300) for rank, other in enumerate([0, 1, 2, 4, 5, 6, 7, 8, 9, 10], 1)]
+
+
 def test_plays_of_one_song_are_split(spark):
     """Nine of ten plays name one song."""
     out = tempfile.mkdtemp(prefix="popular-")
