Load all due deliveries into the keyed tables in one pass

Symptom: keyed_delivery_ledger read the stored songs, artists and users again for every delivery, so catching up on many deliveries took ever more reads and joins.
Evidence: Over 39 deliveries at sf0.1 it read 790,821 rows, shuffled 52 MB and ran 62 sort-merge joins; the offered rows themselves are about 47,000.
Fix: load_delivery takes several deliveries at once, ranks each key's inserts in their order, and writes the same changes per delivery; what a stopped load left is put aside first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1662 -> 831 s, shuffle 4.74 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 117 -> 151 MB; at 6 GB of input CPU 4614 -> 1875 s, shuffle 27.99 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 17.87 -> 3.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 1738 -> 901 s, shuffle 4.58 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 0.58 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 201 -> 235 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keyed import key_bucket, last_per_key
@@ -34,7 +34,7 @@ def stored_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_key(changes, keys, ["delivery"], keep=columns)
 
 
-def load_delivery(inserts: DataFrame, path: str, schema: str, keys: Sequence[str], order: Sequence[str], delivery: int,
+def load_delivery(inserts: DataFrame, path: str, schema: str, keys: Sequence[str], order: Sequence[str], delivery: int | Sequence[int],
                   conflict: tuple[str, str, str] | None = None, touched: Sequence[int] | None = None,
                   buckets: int = KEY_BUCKETS) -> None:
     """Insert the rows of one delivery, taken in ``order``, into the table at ``path``.
@@ -42,23 +42,41 @@ def load_delivery(inserts: DataFrame, path: str, schema: str, keys: Sequence[str
     The first insert of a key is stored. Later ones, and those of a key that is
     stored already, are conflicts. They are ignored, or, with ``conflict =
     (column, value, becomes)``, set the stored row's ``column`` from ``value`` to
-    ``becomes``. Only the ``touched`` buckets are read; by default all are.
+    ``becomes``. A NULL key equals no key that an earlier delivery stored. Only the
+    ``touched`` buckets are read; by default all are.
+
+    ``delivery`` is a number, or several in a row: then ``inserts`` has a column
+    ``delivery`` too, and one pass makes the same changes as loading them in turn.
     """
-    columns = [c for c in inserts.columns if c not in {*keys, *order}]
-    offered = inserts.groupBy(*keys).agg(F.min_by(F.struct(*columns), F.struct(*order)).alias("new"), F.count("*").alias("times"))
-    earlier = read_changes(inserts.sparkSession, path, schema).where(F.col("delivery") < delivery)
+    spark = inserts.sparkSession
+    if isinstance(delivery, int):
+        inserts, delivery = inserts.withColumn("delivery", F.lit(delivery)), [delivery]
+    columns = [c for c in inserts.columns if c not in {*keys, *order, "delivery"}]
+    changes = read_changes(spark, path, schema)
+    # What an interrupted load wrote is put aside, also where nothing replaces it now.
+    for number, bucket in changes.where(F.col("delivery").isin(*delivery)).select("delivery", "bucket").distinct().collect():
+        spark.createDataFrame([], f"{schema}, inserted boolean, changed boolean").write.mode("overwrite").parquet(f"{path}/delivery={number}/bucket={bucket}")
+    earlier = changes.where(F.col("delivery") < min(delivery))
     if touched is not None:
         earlier = earlier.where(F.col("bucket").isin(*touched))
-    stored = stored_rows(earlier, keys).select(*keys, F.struct(*columns).alias("old"))
-    met = offered.join(stored, list(keys), "left").withColumn("inserted", F.col("old").isNull())
-    row = F.coalesce("old", "new")
-    changed = F.lit(False)
+    stored = stored_rows(earlier, keys).dropna(subset=list(keys)).select(*keys, F.struct(*columns).alias("row"))
+    rows = inserts.select(*keys, F.struct(*columns).alias("row"), "delivery", *order, F.lit(True).alias("offered")).unionByName(
+        stored.withColumn("offered", F.lit(False)), allowMissingColumns=True)
+    # Stored rows have no delivery here, which puts them before the inserts of their key.
+    no_key = F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys])
+    in_turn = Window.partitionBy(*keys, "apart").orderBy("delivery", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A key's first row is stored, and only the first conflict after it can change it.
+    met = (rows.withColumn("apart", F.when(no_key, F.col("delivery")))
+           .withColumns({"place": F.row_number().over(in_turn), "row": F.first("row").over(in_turn)})
+           .where(F.col("place") <= (2 if conflict else 1)))
+    changed, row = F.lit(False), F.col("row")
     if conflict:
         column, value, becomes = conflict
-        conflicts = F.col("times") > F.col("inserted").cast("int")
-        changed = conflicts & F.coalesce(row[column] == value, F.lit(False))
+        changed = (F.col("place") == 2) & F.coalesce(row[column] == value, F.lit(False))
         row = F.when(changed, row.withField(column, F.lit(becomes))).otherwise(row)
-    (met.select(*keys, row.alias("row"), "inserted", changed.alias("changed")).where("inserted OR changed")
-     .select(*keys, "row.*", "inserted", "changed", F.lit(delivery).alias("delivery"), key_bucket(keys, buckets).alias("bucket"))
-     .repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (met.select(*keys, "apart", "delivery", "place", row.alias("row"), (F.col("offered") & (F.col("place") == 1)).alias("inserted"), changed.alias("changed"))
+     .where("inserted OR changed").groupBy(*keys, "apart", "delivery")
+     .agg(F.max_by("row", "place").alias("row"), F.bool_or("inserted").alias("inserted"), F.bool_or("changed").alias("changed"))
+     .select(*keys, "row.*", "inserted", "changed", "delivery", key_bucket(keys, buckets).alias("bucket"))
+     .hint("rebalance", "delivery", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("delivery", "bucket").parquet(path))

@@ -49,7 +49,9 @@ def load_deliveries(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
 
     Song folders come first, and folders are taken in the order of their files;
     those that are new in a later run come after all earlier ones. A folder counts
-    as delivered whole, so files added to a finished one aren't loaded.
+    as delivered whole, so files added to a finished one aren't loaded. All that
+    are due are loaded in one pass over their rows; if it is stopped, the next run
+    starts again with the first of them.
     ``at_most`` stops after so many deliveries; the next run goes on from there.
     The ledger has a row for each delivery and table with any insert: how many it
     ``offered``, which of them were ``inserted``, ``changed`` a stored row or were
@@ -74,18 +76,22 @@ def load_deliveries(spark: SparkSession, log: DataFrame, catalog: DataFrame, out
     finished = f"{out}/finished"
     done = {r["delivery"] for r in spark.read.parquet(finished).collect()} if path_exists(spark, finished) else set()
 
-    def load(name: str, touched: list[int]) -> None:
+    pending = sorted(folders.keys() - done)[:at_most]
+    due = spark.read.schema("delivery int, folder string").parquet(planned).where(F.col("delivery").isin(pending))
+
+    def load(name: str) -> None:
         key, schema = TABLES[name]
-        load_delivery(offered[name].where(F.col("folder") == folders[delivery]).drop("folder", "bucket"), f"{out}/{name}", schema, [key],
-                      FILE_ORDER, delivery, PAID_TURNS_FREE if name == "users" else None, touched)
+        touched = {bucket for folder, table, buckets, _ in contents if table == name and numbers[folder] in pending for bucket in buckets}
+        if touched:
+            inserts = offered[name].where(F.col("folder").isin([folders[d] for d in pending])).join(due, "folder").drop("folder", "bucket")
+            load_delivery(inserts, f"{out}/{name}", schema, [key], FILE_ORDER, pending, PAID_TURNS_FREE if name == "users" else None, sorted(touched))
 
-    for delivery in sorted(folders.keys() - done)[:at_most]:
-        # The tables of a delivery don't depend on each other.
+    if pending:
+        # The tables don't depend on each other.
         with ThreadPoolExecutor() as tables:
-            for loaded in [tables.submit(load, name, touched) for folder, name, touched, _ in contents if folder == folders[delivery]]:
-                loaded.result()
-        spark.createDataFrame([(delivery,)], "delivery int").coalesce(1).write.mode("append").parquet(finished)
-        done.add(delivery)
+            list(tables.map(load, TABLES))
+        spark.createDataFrame([(d,) for d in pending], "delivery int").coalesce(1).write.mode("append").parquet(finished)
+        done.update(pending)
     return _ledger(spark, out, [(numbers[f], f, name, n) for f, name, _, n in contents if numbers[f] in done])
 
 

@@ -93,3 +93,40 @@ def test_only_buckets_of_the_keys_are_read(spark):
     load_delivery(spark.createDataFrame([(3, "b", 1), (99, "b", 1)], "k bigint, v string, place int"), path, "k bigint, v string", ["k"], ["place"], 1)
     held = {r["k"]: r["v"] for r in stored_rows(read_changes(spark, path, "k bigint, v string"), ["k"]).collect()}
     assert len(held) == 41 and held[3] == "a" and held[99] == "b"
+
+
+def test_one_pass_makes_the_changes_of_single_deliveries(spark):
+    # Repeated, missing and once stored keys, in order and not.
+    rows = [(0, 1, "paid", 1), (0, 1, "free", 2), (0, 2, "paid", 3), (0, None, "paid", 4), (0, 5, None, 5), (1, 3, "free", 1), (1, 2, "paid", 2),
+            (1, None, "paid", 3), (1, None, "free", 4), (1, 4, "paid", 5), (2, 2, "free", 1), (2, 5, "paid", 2), (3, 4, "free", 2), (3, 4, "paid", 1), (3, 6, "paid", 3)]
+    inserts = spark.createDataFrame(rows, "delivery int, k bigint, level string, place int")
+    for conflict in (None, ("level", "paid", "free")):
+        root = tempfile.mkdtemp(prefix="one-pass-")
+        for number in range(4):
+            load_delivery(inserts.where(f"delivery = {number}").drop("delivery"), f"{root}/single", "k bigint, level string", ["k"], ["place"], number, conflict)
+        load_delivery(inserts.where("delivery = 0").drop("delivery"), f"{root}/passes", "k bigint, level string", ["k"], ["place"], 0, conflict)
+        load_delivery(inserts.where("delivery > 0"), f"{root}/passes", "k bigint, level string", ["k"], ["place"], [1, 2, 3], conflict)
+        load_delivery(inserts, f"{root}/pass", "k bigint, level string", ["k"], ["place"], range(4), conflict)
+        single, passes, whole = (sorted(map(str, read_changes(spark, f"{root}/{name}", "k bigint, level string").collect())) for name in ("single", "passes", "pass"))
+        assert single == passes == whole
+        # Each delivery stores its first row without a key.
+        assert sum("k=None" in row for row in single) == 2
+
+
+def test_stopped_pass_leaves_nothing_behind(spark):
+    path = tempfile.mkdtemp(prefix="stopped-pass-")
+    inserts = spark.createDataFrame([(0, 1, "a", 1), (1, 2, "b", 1)], "delivery int, k bigint, v string, place int")
+    load_delivery(inserts, path, "k bigint, v string", ["k"], ["place"], [0, 1])
+    # Before the next try, a row came in that stores the second key earlier.
+    more = inserts.union(spark.createDataFrame([(0, 2, "c", 2)], inserts.schema))
+    load_delivery(more, path, "k bigint, v string", ["k"], ["place"], [0, 1])
+    assert {(r["k"], r["v"], r["delivery"]) for r in read_changes(spark, path, "k bigint, v string").collect()} == {(1, "a", 0), (2, "c", 0)}
+
+
+def test_due_deliveries_are_read_once(spark, small_dir, monkeypatch):
+    loads = []
+    monkeypatch.setattr(deliveries, "load_delivery", lambda *given: loads.append(given) or load_delivery(*given))
+    log, catalog = read_table(spark, small_dir, "listen_events"), read_table(spark, small_dir, "song_records")
+    ledger = deliveries.load_deliveries(spark, log, catalog, tempfile.mkdtemp(prefix="deliveries-once-"))
+    assert ledger.select("delivery").distinct().count() > 3
+    assert len(loads) == len(TABLES)
