@@ -24,6 +24,12 @@ def epoch_ms_to_timestamp(c, keep_millis: bool = True) -> Column:
     return F.timestamp_millis(c - F.pmod(c, F.lit(1000)))
 
 
+def epoch_ms_to_seconds(c) -> Column:
+    """Epoch milliseconds floored to whole epoch seconds."""
+    c = _col(c)
+    return ((c - F.pmod(c, F.lit(1000))) / 1000).cast("bigint")
+
+
 def epoch_ms_to_second_text(c) -> Column:
     """Epoch milliseconds floored to the second, as ``yyyy-MM-dd HH:mm:ss`` text."""
     return F.date_format(epoch_ms_to_timestamp(c, keep_millis=False), SECOND_TEXT)

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import hash_key, normalize_text, truncate_utf8
-from starloom.functions.time import (calendar_parts, epoch_ms_to_timestamp, weekday_name,
-                                     weekday_number)
+from starloom.functions.time import (calendar_parts, epoch_ms_to_seconds, epoch_ms_to_timestamp,
+                                     weekday_name, weekday_number)
 from starloom.operators.keyed import first_per_key, last_per_key, surrogate_key
 from starloom.session import checkpoint_root, session_conf, use_utc, work_dir
 from starloom.sinks.files import report_loaded, write_many_folders, write_parquet
@@ -194,15 +194,12 @@ def time_rows_from_fact(fact: DataFrame) -> DataFrame:
 def lake_songplays(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Plays matched to songs on normalised artist and title and exact duration, deduplicated."""
     songs = catalog.select(*song_key("normalized"), "song_id", "artist_id").distinct()
-    matched = plays(log).select(*play_key("normalized"), "ts", *[s for s, _ in PLAY_ATTRIBUTES])
-    joined = matched.join(songs, KEY, "inner")
-    start = epoch_ms_to_timestamp("ts", keep_millis=False)
-    return joined.select(
-        F.date_format(start, "yyyy-MM-dd HH:mm:ss").alias("start_time"),
-        F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
-        F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"),
-        F.year(start).alias("year"), F.month(start).alias("month")).distinct()
+    matched = plays(log).select(*play_key("normalized"), epoch_ms_to_seconds("ts").alias("_s"), *_attrs())
+    # Repeats are told by the second's number; its text and calendar parts would only widen the rows that move.
+    rows = matched.join(songs, KEY, "inner").drop(*KEY).distinct()
+    start = F.timestamp_seconds("_s")
+    return rows.select(F.date_format(start, "yyyy-MM-dd HH:mm:ss").alias("start_time"), "user_id", "level", "song_id", "artist_id",
+                       "session_id", "location", "user_agent", F.year(start).alias("year"), F.month(start).alias("month"))
 
 
 def warehouse_songplays(staged_log: DataFrame, staged_songs: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 
 from starloom.functions.casting import text_to
 from starloom.functions.text import hash_key, normalize_text, truncate_utf8
-from starloom.functions.time import (calendar_parts, epoch_ms_to_timestamp, sas_days_to_date,
-                                     weekday_name, weekday_number)
+from starloom.functions.time import (calendar_parts, epoch_ms_to_seconds, epoch_ms_to_timestamp,
+                                     sas_days_to_date, weekday_name, weekday_number)
 from starloom.schemas import LongType
 
 
@@ -22,6 +22,11 @@ def test_epoch_ms(spark):
         dt.datetime(2018, 11, 1, 21, 1, 46)
 
 
+@pytest.mark.parametrize("millis,seconds", [(1541106106796, 1541106106), (-1, -1), (-1000, -1), (0, 0), (None, None)])
+def test_epoch_ms_to_seconds(spark, millis, seconds):
+    assert one(spark, epoch_ms_to_seconds("x"), millis, "bigint") == seconds
+
+
 def test_calendar_edges(spark):
     df = spark.createDataFrame([(dt.date(2018, 12, 31),), (dt.date(2018, 11, 4),)], "d date")
     parts = calendar_parts("d")

@@ -72,6 +72,19 @@ def test_star_gate_fails_on_odd_tables(spark, odd_dir):
     assert len(err.value.report) == 4
 
 
+def test_repeated_plays_within_a_second_count_once(spark):
+    # Made-up plays: one comes twice, once half a second later, and once without a user; one has no time.
+    song = spark.createDataFrame([("S1", "A1", "Band", "Tune", 1.5)] * 2 + [("S1", "A1", "band ", "Tune live", 1.5)],
+                                 "song_id string, artist_id string, artist_name string, title string, duration double")
+    plays = [(-1, 7, "Tune"), (-1, 7, "tune"), (-501, 7, "Tune live"), (-1, None, "Tune"), (-1001, 7, "Tune"), (None, 7, "Tune")]
+    log = spark.createDataFrame([(*p, "NextSong", "BAND", 1.5, 3, "paid", None, None) for p in plays],
+                                "ts bigint, userId bigint, song string, page string, artist string, length double, sessionId bigint, "
+                                "level string, location string, userAgent string")
+    found = sorted(((r["start_time"], r["user_id"], r["year"], r["month"]) for r in music.lake_songplays(log, song).collect()), key=str)
+    assert found == sorted([("1969-12-31 23:59:59", 7, 1969, 12), ("1969-12-31 23:59:59", None, 1969, 12),
+                            ("1969-12-31 23:59:58", 7, 1969, 12), (None, 7, None, None)], key=str)
+
+
 def test_lake_load_twice_leaves_same_tables(spark, small_dir):
     first = sorted(tuple(r) for r in music.lake_star_load(spark, small_dir).collect())
     second = sorted(tuple(r) for r in music.lake_star_load(spark, small_dir).collect())

@@ -17,6 +17,13 @@ def test_play_filter_and_columns_reach_the_scan(spark, small_dir):
     assert "auth" not in scan.split("ReadSchema")[1] and "registration" not in scan
 
 
+def test_plays_move_without_the_text_of_their_second(spark, small_dir):
+    log, catalog = read_table(spark, small_dir, "listen_events"), read_table(spark, small_dir, "song_records")
+    moved = [line for line in plan_text(music.lake_songplays(log, catalog)).splitlines() if "Exchange hashpartitioning" in line]
+    assert any("user_agent" in line for line in moved)
+    assert not any("start_time" in line or "month" in line for line in moved)
+
+
 def test_month_staging_pushes_the_prefix(spark, small_dir):
     plan = plan_text(music.monthly_event_staging(spark, small_dir))
     assert "StringStartsWith(file_path,log_data/2018/12/)" in plan
